@@ -1,0 +1,28 @@
+"""Text forms of scores for files and reports."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@F.pandas_udf(T.StringType())
+def _shortest_repr(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: "NaN" if pd.isna(v) else repr(float(v)))
+
+
+def shortest_double_text(score: Column) -> Column:
+    """The shortest decimal that reads back as the same double, or ``NaN`` for NULL.
+
+    The JVM on Java 17 can print a longer form than needed, so this one formatter runs
+    in Python over Arrow batches. It is meant for reports, which hold at most k rows per
+    decade; bulk stage tables use ``stage_double_text`` instead.
+    """
+    return _shortest_repr(score)
+
+
+def stage_double_text(score: Column) -> Column:
+    """A JVM-side text form that reads back as the very same double; ``NaN`` for NULL."""
+    return F.coalesce(score.cast("string"), F.lit("NaN"))

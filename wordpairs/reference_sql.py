@@ -2,13 +2,13 @@
 
 Each constant is one complete query over the tables ``gram1_lines``, ``gram2_lines`` and
 ``stop_lines`` registered as views. They share the common table expressions of
-``_BASE``, which restate the parsing, counting and scoring rules in plain SQL.
+``BASE_CTES``, which restate the parsing, counting and scoring rules in plain SQL.
 """
 
 from __future__ import annotations
 
 # Parsing, stop words, decade counts, joins and the score, as common table expressions.
-_BASE = r"""
+BASE_CTES = r"""
 WITH
 g1 AS (
     SELECT corpus, file_name, rec_key, landed_at, line,
@@ -126,21 +126,21 @@ ranked AS (
 report AS (SELECT * FROM ranked WHERE rank <= 100)
 """
 
-PARSE_UNIGRAM_LINES_SQL = _BASE + """
+PARSE_UNIGRAM_LINES_SQL = BASE_CTES + """
 SELECT corpus, file_name, rec_key, word, year, match_count FROM unigrams
 """
 
-PARSE_BIGRAM_LINES_SQL = _BASE + """
+PARSE_BIGRAM_LINES_SQL = BASE_CTES + """
 SELECT corpus, file_name, rec_key, w1, w2, year, match_count FROM bigrams
 """
 
-QUARANTINE_BAD_LINES_SQL = _BASE + """
+QUARANTINE_BAD_LINES_SQL = BASE_CTES + """
 SELECT 1 AS ngram_size, corpus, file_name, rec_key, line, reason FROM q1 WHERE reason IS NOT NULL
 UNION ALL
 SELECT 2 AS ngram_size, corpus, file_name, rec_key, line, reason FROM q2 WHERE reason IS NOT NULL
 """
 
-TYPED_NGRAMS_SQL = _BASE + """
+TYPED_NGRAMS_SQL = BASE_CTES + """
 SELECT corpus, 1 AS ngram_size, word AS w1, CAST(NULL AS VARCHAR) AS w2, year, match_count FROM unigrams
 UNION ALL
 SELECT corpus, 2 AS ngram_size, w1, w2, year, match_count FROM bigrams
@@ -152,31 +152,31 @@ UNION ALL
 SELECT 2 AS ngram_size, corpus, file_name, line FROM gram2_lines
 """
 
-LOAD_STOPWORDS_SQL = _BASE + "SELECT word FROM stopwords"
+LOAD_STOPWORDS_SQL = BASE_CTES + "SELECT word FROM stopwords"
 
-ASSIGN_DECADES_SQL = _BASE + "SELECT corpus, word, year, decade, match_count FROM unigrams"
+ASSIGN_DECADES_SQL = BASE_CTES + "SELECT corpus, word, year, decade, match_count FROM unigrams"
 
-DROP_STOP_UNIGRAMS_SQL = _BASE + "SELECT corpus, word, year, match_count FROM unigrams_kept"
+DROP_STOP_UNIGRAMS_SQL = BASE_CTES + "SELECT corpus, word, year, match_count FROM unigrams_kept"
 
-DROP_STOP_BIGRAMS_SQL = _BASE + "SELECT corpus, w1, w2, year, match_count FROM bigrams_kept"
+DROP_STOP_BIGRAMS_SQL = BASE_CTES + "SELECT corpus, w1, w2, year, match_count FROM bigrams_kept"
 
-DECADE_TOTALS_SQL = _BASE + "SELECT corpus, decade, n FROM totals"
+DECADE_TOTALS_SQL = BASE_CTES + "SELECT corpus, decade, n FROM totals"
 
-YEARLY_TOTALS_SQL = _BASE + """
+YEARLY_TOTALS_SQL = BASE_CTES + """
 SELECT corpus, year, CAST(sum(match_count) AS BIGINT) AS n FROM unigrams GROUP BY corpus, year
 """
 
-DECADE_WORD_COUNTS_SQL = _BASE + "SELECT corpus, decade, word, c FROM word_counts"
+DECADE_WORD_COUNTS_SQL = BASE_CTES + "SELECT corpus, decade, word, c FROM word_counts"
 
-DECADE_PAIR_COUNTS_SQL = _BASE + "SELECT corpus, decade, w1, w2, c12 FROM pair_counts"
+DECADE_PAIR_COUNTS_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, c12 FROM pair_counts"
 
-ATTACH_C1_SQL = _BASE + "SELECT corpus, decade, w1, w2, c12, c1 FROM pairs_c1"
+ATTACH_C1_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, c12, c1 FROM pairs_c1"
 
-ATTACH_C2_SQL = _BASE + "SELECT corpus, decade, w1, w2, c12, c1, c2 FROM pairs_c2"
+ATTACH_C2_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, c12, c1, c2 FROM pairs_c2"
 
-ATTACH_TOTAL_SQL = _BASE + "SELECT corpus, decade, w1, w2, c12, c1, c2, n FROM pairs_n"
+ATTACH_TOTAL_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, c12, c1, c2, n FROM pairs_n"
 
-UNMATCHED_PAIRS_SQL = _BASE + """
+UNMATCHED_PAIRS_SQL = BASE_CTES + """
 SELECT p.corpus, p.decade, p.w1, p.w2, p.c12,
        CASE WHEN a.c IS NULL AND b.c IS NULL THEN 'both' WHEN a.c IS NULL THEN 'w1' ELSE 'w2' END AS missing
 FROM pair_counts p
@@ -185,16 +185,16 @@ LEFT JOIN word_counts b ON b.corpus = p.corpus AND b.decade = p.decade AND b.wor
 WHERE a.c IS NULL OR b.c IS NULL
 """
 
-SCORE_PAIRS_LLR_SQL = _BASE + "SELECT corpus, decade, w1, w2, c12, c1, c2, n, llr FROM scored"
+SCORE_PAIRS_LLR_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, c12, c1, c2, n, llr FROM scored"
 
-CONTINGENCY_TABLES_SQL = _BASE + """
+CONTINGENCY_TABLES_SQL = BASE_CTES + """
 SELECT corpus, decade, w1, w2, c12 AS k11, c1 - c12 AS k12, c2 - c12 AS k21,
        n - c1 - c2 + c12 AS k22, -2.0 * llr AS g2,
        CAST(c12 AS HUGEINT) * n > CAST(c1 AS HUGEINT) * c2 AS attracted
 FROM scored
 """
 
-INVALID_SCORE_PAIRS_SQL = _BASE + """
+INVALID_SCORE_PAIRS_SQL = BASE_CTES + """
 SELECT corpus, decade, w1, w2, c12, c1, c2, n,
        CASE WHEN c12 < 0 THEN 'negative_pair_count'
             WHEN c12 > c1 THEN 'pair_above_first'
@@ -205,15 +205,15 @@ SELECT corpus, decade, w1, w2, c12, c1, c2, n,
 FROM scored WHERE llr IS NULL
 """
 
-RANK_PAIRS_BY_DECADE_SQL = _BASE + "SELECT corpus, decade, rank, w1, w2, llr FROM ranked"
+RANK_PAIRS_BY_DECADE_SQL = BASE_CTES + "SELECT corpus, decade, rank, w1, w2, llr FROM ranked"
 
-COLLOCATIONS_TOP100_SQL = _BASE + """
+COLLOCATIONS_TOP100_SQL = BASE_CTES + """
 SELECT corpus, decade, rank, w1, w2, c12, c1, c2, n, llr FROM report
 """
 
-REPORT_KEY_AND_SCORE_SQL = _BASE + "SELECT corpus, decade, rank, w1, w2, llr FROM report"
+REPORT_KEY_AND_SCORE_SQL = BASE_CTES + "SELECT corpus, decade, rank, w1, w2, llr FROM report"
 
-ATTRACTING_PAIRS_TOP100_SQL = _BASE + """
+ATTRACTING_PAIRS_TOP100_SQL = BASE_CTES + """
 , attracting AS (
     SELECT *, CAST(row_number() OVER (
                PARTITION BY corpus, decade
@@ -224,7 +224,7 @@ ATTRACTING_PAIRS_TOP100_SQL = _BASE + """
 SELECT corpus, decade, rank, w1, w2, c12, c1, c2, n, llr FROM attracting WHERE rank <= 100
 """
 
-FREQUENT_PAIRS_PER_DECADE_SQL = _BASE + """
+FREQUENT_PAIRS_PER_DECADE_SQL = BASE_CTES + """
 , frequent AS (
     SELECT *, CAST(row_number() OVER (
                PARTITION BY corpus, decade ORDER BY c12 DESC, w1, w2) AS INTEGER) AS rank
@@ -233,7 +233,7 @@ FREQUENT_PAIRS_PER_DECADE_SQL = _BASE + """
 SELECT corpus, decade, rank, w1, w2, c12, llr FROM frequent WHERE rank <= 100
 """
 
-TIES_AT_CUT_SQL = _BASE + """
+TIES_AT_CUT_SQL = BASE_CTES + """
 , keyed AS (SELECT *, llr IS NULL AS nl, coalesce(round(llr, 6) + 0.0, 0.0) AS rl FROM ranked),
 cut AS (SELECT corpus, decade, nl AS cnl, rl AS crl FROM keyed WHERE rank = 100),
 more AS (SELECT DISTINCT corpus, decade FROM keyed WHERE rank = 101)
@@ -244,7 +244,7 @@ JOIN keyed k ON k.corpus = c.corpus AND k.decade = c.decade AND k.nl = c.cnl AND
 GROUP BY c.corpus, c.decade, c.cnl, c.crl
 """
 
-DECADE_COVERAGE_SQL = _BASE + """
+DECADE_COVERAGE_SQL = BASE_CTES + """
 , w AS (SELECT corpus, decade, count(*) AS word_rows, CAST(sum(match_count) AS BIGINT) AS n FROM unigrams GROUP BY ALL),
 p AS (SELECT corpus, decade, count(*) AS pair_rows FROM bigrams GROUP BY ALL),
 s AS (SELECT corpus, decade, count(*) AS scored FROM scored GROUP BY ALL),
@@ -257,7 +257,7 @@ LEFT JOIN p ON p.corpus = k.corpus AND p.decade = k.decade
 LEFT JOIN s ON s.corpus = k.corpus AND s.decade = k.decade
 """
 
-DECADE_SUMMARY_SQL = _BASE + """
+DECADE_SUMMARY_SQL = BASE_CTES + """
 , wc AS (SELECT corpus, decade, count(*) AS words FROM word_counts GROUP BY ALL),
 pc AS (SELECT corpus, decade, count(*) AS pairs FROM pair_counts GROUP BY ALL),
 sc AS (SELECT corpus, decade, count(*) AS scored, count(*) FILTER (WHERE llr IS NULL) AS null_scores
@@ -273,7 +273,7 @@ LEFT JOIN sc ON sc.corpus = t.corpus AND sc.decade = t.decade
 LEFT JOIN rc ON rc.corpus = t.corpus AND rc.decade = t.decade
 """
 
-STOP_FILTER_REDUCTION_SQL = _BASE + """
+STOP_FILTER_REDUCTION_SQL = BASE_CTES + """
 , w AS (SELECT corpus, decade, count(*) AS word_rows FROM unigrams GROUP BY ALL),
 wk AS (SELECT corpus, decade, count(*) AS word_rows_kept FROM unigrams_kept GROUP BY ALL),
 p AS (SELECT corpus, decade, count(*) AS pair_rows FROM bigrams GROUP BY ALL),
@@ -289,14 +289,14 @@ LEFT JOIN p ON p.corpus = k.corpus AND p.decade = k.decade
 LEFT JOIN pk ON pk.corpus = k.corpus AND pk.decade = k.decade
 """
 
-JOIN_KEY_SKEW_PROFILE_SQL = _BASE + """
+JOIN_KEY_SKEW_PROFILE_SQL = BASE_CTES + """
 , per_word AS (SELECT corpus, decade, w1 AS word, count(*) AS pairs FROM pair_counts GROUP BY ALL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY pairs DESC, word) AS INTEGER) AS rank
       FROM per_word)
 SELECT corpus, decade, rank, word, pairs FROM r WHERE rank <= 10
 """
 
-INGEST_QUALITY_BY_FILE_SQL = _BASE + """
+INGEST_QUALITY_BY_FILE_SQL = BASE_CTES + """
 , q AS (
     SELECT 1 AS ngram_size, file_name, corpus, landed_at, reason FROM q1
     UNION ALL
@@ -322,7 +322,7 @@ SELECT ngram_size, corpus, line, count(*) AS occurrences, count(DISTINCT file_na
 FROM rows GROUP BY ngram_size, corpus, line HAVING count(*) >= 2
 """
 
-TOP_WORDS_PER_DECADE_SQL = _BASE + """
+TOP_WORDS_PER_DECADE_SQL = BASE_CTES + """
 , r AS (SELECT *, CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY c DESC, word) AS INTEGER) AS rank
         FROM word_counts)
 SELECT r.corpus, r.decade, r.rank, r.word, r.c,
@@ -331,19 +331,19 @@ FROM r JOIN totals t ON t.corpus = r.corpus AND t.decade = r.decade
 WHERE r.rank <= 100
 """
 
-WORD_RELATIVE_FREQUENCY_SQL = _BASE + """
+WORD_RELATIVE_FREQUENCY_SQL = BASE_CTES + """
 SELECT w.corpus, w.decade, w.word, w.c, t.n,
        CASE WHEN t.n <> 0 THEN CAST(w.c * 1000000 AS DOUBLE) / CAST(t.n AS DOUBLE) END AS per_million
 FROM word_counts w JOIN totals t ON t.corpus = w.corpus AND t.decade = w.decade
 """
 
-COLLOCATION_TRENDS_SQL = _BASE + """
+COLLOCATION_TRENDS_SQL = BASE_CTES + """
 , pairs AS (SELECT DISTINCT corpus, w1, w2 FROM report)
 SELECT r.corpus, r.w1, r.w2, r.decade, r.llr, r.rank, r.rank <= 100 AS in_top100
 FROM ranked r JOIN pairs p ON p.corpus = r.corpus AND p.w1 = r.w1 AND p.w2 = r.w2
 """
 
-NEW_COLLOCATIONS_BY_DECADE_SQL = _BASE + """
+NEW_COLLOCATIONS_BY_DECADE_SQL = BASE_CTES + """
 SELECT r.corpus, r.decade, r.rank, r.w1, r.w2, r.llr
 FROM report r
 WHERE NOT EXISTS (
@@ -351,31 +351,18 @@ WHERE NOT EXISTS (
     WHERE e.corpus = r.corpus AND e.w1 = r.w1 AND e.w2 = r.w2 AND e.decade = r.decade - 10)
 """
 
-PERSISTENT_COLLOCATIONS_SQL = _BASE + """
+PERSISTENT_COLLOCATIONS_SQL = BASE_CTES + """
 SELECT corpus, w1, w2, count(DISTINCT decade) AS decades, min(decade) AS first_decade,
        max(decade) AS last_decade, min(rank) AS best_rank
 FROM report GROUP BY corpus, w1, w2 HAVING count(DISTINCT decade) >= 3
 """
 
-TOTALS_STAGE_ENGLISH_SQL = _BASE + "SELECT decade, n FROM totals WHERE corpus = 'eng'"
-
-PAIRS_C1_STAGE_ENGLISH_SQL = _BASE + """
-SELECT decade, w1, w2, c12, c1 FROM pairs_c1 WHERE corpus = 'eng'
-UNION ALL
-SELECT 1990, 'zzq', 'yyq', 3, 4
-"""
-
-SCORED_STAGE_ENGLISH_SQL = _BASE + "SELECT decade, w1, w2, llr FROM scored WHERE corpus = 'eng'"
-
-SCORED_STAGE_SQL = _BASE + "SELECT corpus, decade, w1, w2, llr FROM scored"
-
-PAIRS_C1_WITH_CORPUS_SQL = ATTACH_C1_SQL
-
+SCORED_STAGE_SQL = BASE_CTES + "SELECT corpus, decade, w1, w2, llr FROM scored"
 
 def pair_history_sql(w1: str, w2: str) -> str:
     """Counts, score and rank of one ordered pair in every decade where it is scored."""
     a, b = w1.replace("'", "''"), w2.replace("'", "''")
-    return _BASE + f"""
+    return BASE_CTES + f"""
 SELECT s.corpus, s.decade, s.c12, s.c1, s.c2, s.n, s.llr, r.rank
 FROM scored s JOIN ranked r ON r.corpus = s.corpus AND r.decade = s.decade AND r.w1 = s.w1 AND r.w2 = s.w2
 WHERE s.w1 = '{a}' AND s.w2 = '{b}'
@@ -385,7 +372,7 @@ WHERE s.w1 = '{a}' AND s.w2 = '{b}'
 def word_partners_top_sql(word: str, k: int = 20) -> str:
     """The k strongest partners of one word in each corpus and decade, in either position."""
     w = word.replace("'", "''")
-    return _BASE + f"""
+    return BASE_CTES + f"""
 , hits AS (
     SELECT corpus, decade, rank AS pair_rank, llr,
            CASE WHEN w1 = '{w}' THEN w2 ELSE w1 END AS partner,
@@ -399,6 +386,6 @@ SELECT corpus, decade, rank, partner, position, pair_rank, llr FROM hits WHERE r
 
 def top_pairs_sql(k: int) -> str:
     """The first k ranked pairs of each corpus and decade with their counts."""
-    return _BASE + f"""
+    return BASE_CTES + f"""
 SELECT corpus, decade, rank, w1, w2, c12, c1, c2, n, llr FROM ranked WHERE rank <= {int(k)}
 """
