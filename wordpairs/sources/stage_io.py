@@ -89,6 +89,23 @@ def commit_text(lines: DataFrame, table_dir: str) -> str:
     return target
 
 
+def commit_parquet(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as Parquet into a new attempt folder and commit it."""
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    target = f"{table_dir.rstrip('/')}/{attempt}"
+    df.write.parquet(target)
+    write_small_text(df.sparkSession, f"{table_dir.rstrip('/')}/{COMMIT_MARKER}", attempt)
+    return target
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 # ---------------------------------------------------------------- stage tables
 
 
