@@ -55,3 +55,34 @@ def decade_pair_counts(bigrams_without_stop: DataFrame) -> DataFrame:
         .groupBy("corpus", "decade", "w1", "w2")
         .agg(F.sum("match_count").alias("c12"))
     )
+
+
+def decade_sums(unigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """N and the non-stop word counts of every decade from one pass over the word rows.
+
+    Every word row adds its count to N of its decade (kind ``n``); a row whose word is
+    not a stop word also adds it to that word's count (kind ``w``). Stop words are
+    flagged by a lookup against the stop set before anything is summed, so they never
+    reach a word count, while N keeps them. Columns: kind, corpus, decade, word, c.
+    """
+    from wordpairs.operators.stopwords import flag_stop_words
+
+    flagged = flag_stop_words(unigrams, stopwords, "word", "_stop")
+    n_part = F.struct(F.lit("n").alias("kind"), F.lit("").alias("word"))
+    w_part = F.struct(F.lit("w").alias("kind"), F.col("word").alias("word"))
+    parts = F.when(F.col("_stop"), F.array(n_part)).otherwise(F.array(n_part, w_part))
+    return (
+        flagged.select("corpus", decade_of(F.col("year")).alias("decade"), "match_count", F.explode(parts).alias("_p"))
+        .groupBy(F.col("_p.kind").alias("kind"), "corpus", "decade", F.col("_p.word").alias("word"))
+        .agg(F.sum("match_count").alias("c"))
+    )
+
+
+def totals_from_sums(sums: DataFrame) -> DataFrame:
+    """decade_totals from the rows of ``decade_sums``."""
+    return sums.where(F.col("kind") == "n").select("corpus", "decade", F.col("c").alias("n"))
+
+
+def word_counts_from_sums(sums: DataFrame) -> DataFrame:
+    """decade_word_counts from the rows of ``decade_sums``: positive sums only."""
+    return sums.where((F.col("kind") == "w") & (F.col("c") > 0)).select("corpus", "decade", "word", "c")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.functions.text import strip_control
-from wordpairs.session import broadcast_if_small
 
 
 def load_stopwords(stop_lines: DataFrame) -> DataFrame:
@@ -23,8 +22,13 @@ def load_stopwords(stop_lines: DataFrame) -> DataFrame:
 
 
 def stop_side(stopwords: DataFrame) -> DataFrame:
-    """The stop set prepared as the small side of the anti joins (broadcast when small)."""
-    return broadcast_if_small(stopwords.select("word"))
+    """The stop set as the small side of the stop-word joins.
+
+    No hint is added: the planner broadcasts a side whose estimated size is below
+    ``spark.sql.autoBroadcastJoinThreshold``, as a list file is, and adaptive execution
+    checks the real size again; a stop set beyond that is joined by shuffle instead.
+    """
+    return stopwords.select("word")
 
 
 def drop_stop_unigrams(unigrams: DataFrame, stopwords: DataFrame) -> DataFrame:

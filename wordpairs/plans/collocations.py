@@ -1,11 +1,11 @@
 """The collocation query as one lazy plan: raw lines to the top pairs of every decade.
 
-    word lines ─ parse ─┬─ sum by decade ──────────────────────────────┐ (broadcast N)
-                        └─ drop stop words ─ sum by decade, word ─┬────┼────┐
-    pair lines ─ parse ─ drop stop words ─ sum by decade, pair ─ join c1 ─ join c2 ─ join N ─ score ─ top k
+    word lines ─ parse ─ flag stop words ─ sum N and c by decade ──┬───────┬──────┐ (broadcast N)
+    pair lines ─ parse ─ drop stop words ─ sum c12 by decade ─ join c1 ─ join c2 ─ join N ─ score ─ top k
 
-Stop words are removed before the word and pair sums, and kept in N. All three sums are
-partial before the shuffle. The word counts are defined once and feed both lookups.
+Stop words are kept out of the word and pair sums and kept in N. All sums are partial
+before the shuffle. The two stored sums are computed side by side, and the word counts
+feed both lookups.
 """
 
 from __future__ import annotations
@@ -14,18 +14,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wordpairs.operators.counts import decade_pair_counts, decade_totals, decade_word_counts
+from wordpairs.operators.counts import (
+    decade_pair_counts,
+    decade_sums,
+    totals_from_sums,
+    word_counts_from_sums,
+)
 from wordpairs.operators.joins import attach_c1, attach_c2, attach_total, hot_keys
 from wordpairs.operators.parse import parse_bigram_lines, parse_unigram_lines
 from wordpairs.operators.ranking import top_pairs
 from wordpairs.operators.scoring import score_pairs_llr
-from wordpairs.session import pin
-from wordpairs.operators.stopwords import (
-    drop_stop_bigrams,
-    drop_stop_unigrams,
-    load_stopwords,
-    stop_side,
-)
+from wordpairs.session import pin_all
+from wordpairs.operators.stopwords import drop_stop_bigrams, load_stopwords, stop_side
 
 
 @dataclass
@@ -38,12 +38,20 @@ class CountTables:
 
 
 def count_tables(unigrams: DataFrame, bigrams: DataFrame, stopwords: DataFrame) -> CountTables:
-    """N, c and c12 from typed word and pair rows and a stop set."""
+    """N, c and c12 from typed word and pair rows and a stop set.
+
+    The word rows are read once for both N and the word counts; the two sums are
+    stored side by side, so every later join reads stored, already-aggregated rows.
+    """
     stop = stop_side(stopwords)
+    sums, pair_counts = pin_all(
+        decade_sums(unigrams, stop),
+        decade_pair_counts(drop_stop_bigrams(bigrams, stop)),
+    )
     return CountTables(
-        totals=decade_totals(unigrams),
-        word_counts=decade_word_counts(drop_stop_unigrams(unigrams, stop)),
-        pair_counts=pin(decade_pair_counts(drop_stop_bigrams(bigrams, stop))),
+        totals=totals_from_sums(sums),
+        word_counts=word_counts_from_sums(sums),
+        pair_counts=pair_counts,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -96,3 +97,15 @@ def pin(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def pin_all(*dfs: DataFrame) -> list[DataFrame]:
+    """Pin several independent DataFrames, running their jobs side by side.
+
+    Spark schedules jobs submitted from different threads concurrently, so the scans of
+    unrelated inputs overlap instead of queueing behind each other.
+    """
+    if len(dfs) == 1:
+        return [pin(dfs[0])]
+    with ThreadPoolExecutor(max_workers=len(dfs)) as pool:
+        return list(pool.map(pin, dfs))

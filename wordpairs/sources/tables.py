@@ -26,12 +26,26 @@ def read_stop_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STOP_LINES_SCHEMA).parquet(path)
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A Parquet row group is read by one task, so a small table written as one row group
+    leaves all but one core idle during parsing, the costliest per-record work. Only
+    such thin scans are redistributed, round-robin; a large input already has at least
+    as many partitions as cores and is read as it lies, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_gram_lines(spark, table_path(tables_dir, WORD_LINES))
+    return spread_thin_input(read_gram_lines(spark, table_path(tables_dir, WORD_LINES)))
 
 
 def pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_gram_lines(spark, table_path(tables_dir, PAIR_LINES))
+    return spread_thin_input(read_gram_lines(spark, table_path(tables_dir, PAIR_LINES)))
 
 
 def stop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
