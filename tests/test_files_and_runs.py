@@ -114,3 +114,20 @@ def test_scan_reads_only_needed_columns(spark):
     tables = data_dir("sf0.001")
     plan = jobs.decade_totals(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<corpus:string,line:string>" in plan
+
+
+def test_sequence_files_read_back_whole(spark):
+    from wordpairs.operators.parse import parse_unigram_lines
+    from wordpairs.sources.text_files import read_sequence_lines, read_text_lines
+
+    # Count lines made up for the test, with keys past 2**31 so they are stored as longs.
+    lines = ["the\t1990\t5000", "tea\t1995\t80", "strong\t1991\t40", "בית\t1995\t70", "bad line"]
+    folder = new_work_dir(spark, "test-seq")
+    spark.sparkContext.parallelize([(2**31 + i, l) for i, l in enumerate(lines)], 2).saveAsSequenceFile(folder)
+    records = read_sequence_lines(spark, [folder], "eng")
+    assert sorted(r.line for r in records.collect()) == sorted(lines)
+    assert {r.rec_key for r in records.collect()} == {2**31 + i for i in range(len(lines))}
+    assert parse_unigram_lines(records).count() == 4
+    text_folder = new_work_dir(spark, "test-text")
+    spark.createDataFrame([(l,) for l in lines], "value string").write.text(text_folder)
+    assert sorted(r.line for r in read_text_lines(spark, [text_folder], "eng").collect()) == sorted(lines)

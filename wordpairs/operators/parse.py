@@ -42,21 +42,32 @@ def _check_policy(on_error: str) -> None:
 
 
 def classify_lines(lines: DataFrame, ngram_size: int) -> DataFrame:
-    """Every input row with its parsed fields and ``reason`` (NULL for a good line)."""
-    out = lines.withColumn("_f", tab_fields(F.col("line")))
-    year = strict_int(F.get(F.col("_f"), 1))
-    count = strict_long(F.get(F.col("_f"), 2))
-    out = out.withColumn("year", year).withColumn("match_count", count)
-    reason = F.when(~has_three_fields(F.col("_f")), F.lit(TOO_FEW_FIELDS))
+    """Every input row with its parsed fields and ``reason`` (NULL for a good line).
+
+    The fields are built once per line inside a one-element ``inline``. Without that
+    barrier the optimizer copies the parsing expressions into every filter and
+    projection that reads them, and each line is split and checked several times.
+    """
+    split = lines.withColumn("_f", tab_fields(F.col("line")))
+    f = F.col("_f")
+    year = strict_int(F.get(f, 1))
+    count = strict_long(F.get(f, 2))
+    reason = F.when(~has_three_fields(f), F.lit(TOO_FEW_FIELDS))
     if ngram_size == 1:
-        out = out.withColumn("word", F.get(F.col("_f"), 0))
+        words = [F.get(f, 0).alias("word")]
     else:
-        out = out.withColumn("_w", space_words(F.get(F.col("_f"), 0)))
-        out = out.withColumn("w1", F.get(F.col("_w"), 0)).withColumn("w2", F.get(F.col("_w"), 1))
+        split = split.withColumn("_w", space_words(F.get(f, 0)))
+        words = [F.get(F.col("_w"), 0).alias("w1"), F.get(F.col("_w"), 1).alias("w2")]
         reason = reason.when(F.size("_w") != 2, F.lit(NOT_TWO_WORDS))
-    reason = reason.when(F.col("year").isNull(), F.lit(BAD_YEAR))
-    reason = reason.when(F.col("match_count").isNull(), F.lit(BAD_COUNT))
-    return out.withColumn("reason", reason).drop("_f", "_w")
+    reason = reason.when(year.isNull(), F.lit(BAD_YEAR)).when(count.isNull(), F.lit(BAD_COUNT))
+    record = F.struct(
+        *[F.col(c) for c in lines.columns],
+        *words,
+        year.alias("year"),
+        count.alias("match_count"),
+        reason.alias("reason"),
+    )
+    return split.select(F.inline(F.array(record)))
 
 
 def _keep_condition(on_error: str, kind: str) -> Column:

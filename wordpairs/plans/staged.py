@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +148,13 @@ def complete_run(spark: SparkSession, inputs: Inputs, run_dir: str, corpus: str,
         stage_report(spark, path["scored"], path["report"], k)
 
 
+def _complete_all(spark: SparkSession, inputs: Inputs, run_dir: str, corpora: list[str], k: int) -> None:
+    """Complete the runs of all corpora; they share nothing, so their jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(corpora))) as pool:
+        for done in [pool.submit(complete_run, spark, inputs, run_dir, c, k) for c in corpora]:
+            done.result()
+
+
 def read_run_report(spark: SparkSession, run_dir: str, corpora: list[str]) -> DataFrame:
     """The report rows of a run read back from its files: (corpus, decade, rank, w1, w2, llr)."""
     parts = [
@@ -167,8 +175,7 @@ def run_stages(
     """A full staged run in a new folder; returns the folder and the report read back."""
     _require(spark, inputs.word_lines, inputs.pair_lines, inputs.stop_lines)
     run_dir = new_run_dir(spark, runs_root)
-    for corpus in corpora:
-        complete_run(spark, inputs, run_dir, corpus, k)
+    _complete_all(spark, inputs, run_dir, corpora, k)
     return run_dir, read_run_report(spark, run_dir, corpora)
 
 
@@ -176,8 +183,7 @@ def resume_run(spark: SparkSession, inputs: Inputs, run_dir: str, corpora: list[
     """Finish a stopped run in its own folder, reusing committed stages."""
     if not path_exists(spark, run_dir):
         raise FileNotFoundError(run_dir)
-    for corpus in corpora:
-        complete_run(spark, inputs, run_dir, corpus, k)
+    _complete_all(spark, inputs, run_dir, corpora, k)
     return read_run_report(spark, run_dir, corpora)
 
 
