@@ -60,14 +60,10 @@ def classify_lines(lines: DataFrame, ngram_size: int) -> DataFrame:
         words = [F.get(F.col("_w"), 0).alias("w1"), F.get(F.col("_w"), 1).alias("w2")]
         reason = reason.when(F.size("_w") != 2, F.lit(NOT_TWO_WORDS))
     reason = reason.when(year.isNull(), F.lit(BAD_YEAR)).when(count.isNull(), F.lit(BAD_COUNT))
-    record = F.struct(
-        *[F.col(c) for c in lines.columns],
-        *words,
-        year.alias("year"),
-        count.alias("match_count"),
-        reason.alias("reason"),
-    )
-    return split.select(F.inline(F.array(record)))
+    record = F.struct(*words, year.alias("year"), count.alias("match_count"), reason.alias("reason"))
+    # The input columns stay outside the generator, so unused ones are still pruned
+    # from the scan.
+    return split.select(*[F.col(c) for c in lines.columns], F.inline(F.array(record)))
 
 
 def _keep_condition(on_error: str, kind: str) -> Column:
