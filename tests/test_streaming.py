@@ -83,3 +83,17 @@ def test_stream_report_equals_batch_report(spark, tmp_path):
     got, want = _rows(result), _rows(expected)
     assert len(got) == len(want) and got == want
     assert {r.decade for r in result.collect()} >= {1920, 1990}
+
+
+def test_changelog_snapshots_and_replays(spark):
+    from wordpairs.streaming.sinks import ChangelogTable
+
+    table = ChangelogTable(new_work_dir(spark, "test-log"), ["k"], "k string, v bigint", snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("d", 1)], [("a", 3)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v bigint")
+        table.write_batch(df, batch_id)
+        table.write_batch(df.limit(0), batch_id)  # a replay of a committed batch changes nothing
+    assert sorted(map(tuple, table.current(spark).collect())) == [("a", 3), ("b", 7), ("c", 5), ("d", 1)]
+    snapshot_id, _, _ = table._committed(spark)
+    assert snapshot_id == 4

@@ -75,7 +75,7 @@ PAIR_COUNTS_SCHEMA = "corpus string, decade int, w1 string, w2 string, c12 bigin
 
 def stream_decade_totals(spark: SparkSession, word_landing: str, folders: StreamFolders, max_files: int = 1) -> DataFrame:
     """Keep N per corpus and decade current as word files land; returns the stored table."""
-    table = ChangelogTable(folders.table("decade_totals"), ["corpus", "decade"])
+    table = ChangelogTable(folders.table("decade_totals"), ["corpus", "decade"], TOTALS_SCHEMA)
     unigrams = parse_unigram_lines(landed_lines(spark, word_landing, max_files))
     totals = (
         unigrams.withColumn("decade", decade_of(F.col("year")))
@@ -83,7 +83,7 @@ def stream_decade_totals(spark: SparkSession, word_landing: str, folders: Stream
         .agg(F.sum("match_count").alias("n"))
     )
     _run(totals.writeStream.outputMode("update").foreachBatch(table.write_batch), folders.checkpoint("decade_totals"))
-    return table.current(spark, TOTALS_SCHEMA)
+    return table.current(spark)
 
 
 def stream_pair_counts(
@@ -94,7 +94,7 @@ def stream_pair_counts(
     max_files: int = 1,
 ) -> DataFrame:
     """Keep c12 of every non-stop pair current as pair files land; returns the stored table."""
-    table = ChangelogTable(folders.table("pair_counts"), ["corpus", "decade", "w1", "w2"])
+    table = ChangelogTable(folders.table("pair_counts"), ["corpus", "decade", "w1", "w2"], PAIR_COUNTS_SCHEMA)
     stop = _stopwords(spark, stop_lines_path)
     bigrams = parse_bigram_lines(landed_lines(spark, pair_landing, max_files))
     flagged = flag_stop_words(flag_stop_words(bigrams, stop, "w1", "_s1"), stop, "w2", "_s2")
@@ -105,7 +105,7 @@ def stream_pair_counts(
         .agg(F.sum("match_count").alias("c12"))
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(table.write_batch), folders.checkpoint("pair_counts"))
-    return table.current(spark, PAIR_COUNTS_SCHEMA)
+    return table.current(spark)
 
 
 # ------------------------------------------------------------------ typed rows and quarantine
@@ -176,9 +176,11 @@ def stream_landing_monitor(
         "ngram_size", "corpus", F.col("w.start").alias("window_start"),
         F.size("_files").cast("bigint").alias("files"), "records", "rejected",
     )
-    table = ChangelogTable(folders.table("landing_monitor"), ["ngram_size", "corpus", "window_start"])
+    table = ChangelogTable(
+        folders.table("landing_monitor"), ["ngram_size", "corpus", "window_start"], MONITOR_SCHEMA
+    )
     _run(out.writeStream.outputMode("update").foreachBatch(table.write_batch), folders.checkpoint("landing_monitor"))
-    return table.current(spark, MONITOR_SCHEMA)
+    return table.current(spark)
 
 
 # ------------------------------------------------------------------ live report
@@ -205,15 +207,15 @@ class LiveReport:
     """Running counts of words, pairs and N, and the report of every decade they touch."""
 
     def __init__(self, folders: StreamFolders, k: int = 100):
-        self.counts = ChangelogTable(folders.table("counts"), ["kind", "corpus", "decade", "a", "b"])
-        self.report = ChangelogTable(folders.table("report"), ["corpus", "decade"])
+        self.counts = ChangelogTable(folders.table("counts"), ["kind", "corpus", "decade", "a", "b"], COUNTS_SCHEMA)
+        self.report = ChangelogTable(folders.table("report"), ["corpus", "decade"], REPORT_SCHEMA, grouped=True)
         self.k = k
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         self.counts.write_batch(changed, batch_id)
         touched = broadcast_if_small(changed.select("corpus", "decade").distinct())
-        counts = self.counts.current(spark, COUNTS_SCHEMA).join(touched, ["corpus", "decade"], "left_semi")
+        counts = self.counts.current(spark).join(touched, ["corpus", "decade"], "left_semi")
         report = top_pairs(scored_from_counts(_count_tables(counts)), self.k)
         # One marker row per touched decade, so a decade whose report became empty is
         # still replaced; readers drop the markers.
@@ -225,7 +227,7 @@ class LiveReport:
         self.report.write_batch(report.select(*REPORT_COLUMNS).unionByName(markers), batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        rows = self.report.current_groups(spark, REPORT_SCHEMA)
+        rows = self.report.current(spark)
         return rows.where(F.col("rank").isNotNull()).select(*REPORT_COLUMNS)
 
 
