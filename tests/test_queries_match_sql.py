@@ -52,6 +52,7 @@ CASES = [
     (jobs.persistent_collocations, sql.PERSISTENT_COLLOCATIONS_SQL),
     (jobs.word_partners_top, sql.word_partners_top_sql(jobs.PARTNER_WORD)),
     (jobs.ingest_ngrams_to_parquet, sql.TYPED_NGRAMS_SQL),
+    (jobs.collocations_from_typed_tables, sql.COLLOCATIONS_TOP100_SQL),
     (jobs.write_stage_tables, sql.SCORED_STAGE_SQL),
     (jobs.staged_collocation_run, sql.REPORT_KEY_AND_SCORE_SQL),
     (jobs.stage_decade_totals_job, sql.DECADE_TOTALS_SQL),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wordpairs.operators import audit, history, ranking, scoring, words
 from wordpairs.operators.counts import (
     assign_decades as _assign_decades,
-    decade_pair_counts as _decade_pair_counts,
+    decade_sums,
+    totals_from_sums,
+    word_counts_from_sums,
     decade_totals as _decade_totals,
     decade_word_counts as _decade_word_counts,
     yearly_totals as _yearly_totals,
@@ -22,7 +24,6 @@ from wordpairs.operators.counts import (
 from wordpairs.operators.joins import (
     attach_c1 as _attach_c1,
     attach_c2 as _attach_c2,
-    attach_total as _attach_total,
     hot_keys,
     unmatched_pairs as _unmatched_pairs,
 )
@@ -296,14 +297,21 @@ def word_partners_top(spark: SparkSession, tables_dir: str, word: str = PARTNER_
 # ------------------------------------------------------------------ words and checks
 
 
-def top_words_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _word_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(word counts, totals) from one stored pass over the word rows."""
     c = Corpus(spark, tables_dir)
-    return words.top_words(decade_word_counts(spark, tables_dir), _decade_totals(c.unigrams), 100)
+    sums = pin(decade_sums(c.unigrams, stop_side(c.stopwords)))
+    return word_counts_from_sums(sums), totals_from_sums(sums)
+
+
+def top_words_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    word_counts, totals = _word_tables(spark, tables_dir)
+    return words.top_words(word_counts, totals, 100)
 
 
 def word_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = Corpus(spark, tables_dir)
-    return words.word_relative_frequency(decade_word_counts(spark, tables_dir), _decade_totals(c.unigrams))
+    word_counts, totals = _word_tables(spark, tables_dir)
+    return words.word_relative_frequency(word_counts, totals)
 
 
 def decade_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,6 +346,14 @@ def ingest_ngrams_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.typed_rows(spark, tables)
 
 
+def collocations_from_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report computed from the typed Parquet tables that a one-time ingest writes."""
+    c = Corpus(spark, tables_dir)
+    tables = ingest.ingest_to_parquet(c.word_lines, c.pair_lines, new_work_dir(spark, "typed"))
+    unigrams, bigrams = ingest.read_typed(spark, tables)
+    return ranking.top_pairs(scored_from_counts(count_tables(unigrams, bigrams, c.stopwords)), 100)
+
+
 def write_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write totals, pairs-with-c1 and scored stage text per corpus; return scored read back."""
     c = Corpus(spark, tables_dir)
