@@ -1,0 +1 @@
+"""Readers and writers: landed tables, raw count files, stage tables and reports."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders where count files land."""
