@@ -89,3 +89,24 @@ def test_render_report_lines_reads_back(spark):
         assert pair == f"{row.w1} {row.w2}"
         assert (score == "NaN") if row.llr is None else float(score) == row.llr
         assert score == ("NaN" if row.llr is None else repr(row.llr))
+
+
+def test_llr_quantiles_within_rank_bound(spark):
+    import math
+    from collections import defaultdict
+
+    tables = data_dir("sf0.01")
+    values = defaultdict(list)
+    for row in duck_rows(tables, sql.SCORE_PAIRS_LLR_SQL):
+        if row[-1] is not None:
+            values[(row[0], row[1])].append(round(row[-1], 9))
+    got = jobs.llr_quantiles_by_decade(spark, tables).collect()
+    assert {(r.corpus, r.decade) for r in got} == set(values)
+    for r in got:
+        ordered = sorted(values[(r.corpus, r.decade)])
+        m = len(ordered)
+        assert r.m == m
+        target = max(1, math.ceil(r.q * m))
+        positions = [i + 1 for i, v in enumerate(ordered) if v == round(r.llr_q, 9)]
+        assert positions, (r.corpus, r.decade, r.q)
+        assert min(abs(p - target) for p in positions) <= 0.01 * m + 1e-9
