@@ -125,3 +125,17 @@ def test_hot_keys_are_split_without_changing_the_join(spark, monkeypatch):
     left = joins.attach_c1(pairs, counts, how="left", hot=hot)
     assert left.count() == pairs.count()
     assert left.where(F.col("c1").isNull()).count() == pairs.count() - len(plain)
+
+
+def test_report_is_unchanged_when_many_keys_are_split(spark, monkeypatch):
+    from tests.conftest import assert_same_rows, data_dir, duck_rows
+    from wordpairs import jobs
+    from wordpairs import reference_sql as sql
+
+    # With slices of 3 pair rows, every frequent word of the test tables is split.
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    tables = data_dir("sf0.01")
+    counts = jobs.Corpus(spark, tables).counts
+    assert joins.hot_keys(counts.pair_counts, ["corpus", "decade", "w1"]).count() >= 50
+    got = jobs.collocations_top100(spark, tables).collect()
+    assert_same_rows([tuple(r) for r in got], duck_rows(tables, sql.COLLOCATIONS_TOP100_SQL))

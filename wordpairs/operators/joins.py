@@ -21,12 +21,13 @@ from wordpairs.session import broadcast_if_small
 ROWS_PER_SLICE = 1_000_000
 
 
-def hot_keys(key_rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def hot_keys(key_rows: DataFrame, keys: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
     """Keys with more than ``rows_per_slice`` rows, and the number of slices for each.
 
     The result holds at most len(key_rows) / rows_per_slice rows, so broadcasting it is
     bounded by construction. Columns: ``_hot0.._hotN`` for the keys, then ``_slices``.
     """
+    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     return F.broadcast(
         key_rows.groupBy(*keys)
         .count()
