@@ -30,7 +30,7 @@ from wordpairs.operators.ranking import top_pairs
 from wordpairs.operators.stopwords import flag_stop_words, load_stopwords
 from wordpairs.plans.collocations import CountTables, scored_from_counts
 from wordpairs.schemas import GRAM_LINES_SCHEMA, QUARANTINE_COLUMNS, REPORT_COLUMNS, TYPED_NGRAM_COLUMNS
-from wordpairs.session import broadcast_if_small
+from wordpairs.session import broadcast_if_small, pin
 from wordpairs.sources.tables import read_stop_lines
 from wordpairs.streaming.sinks import ChangelogTable
 
@@ -214,8 +214,13 @@ class LiveReport:
     def update(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         self.counts.write_batch(changed, batch_id)
-        touched = broadcast_if_small(changed.select("corpus", "decade").distinct())
-        counts = self.counts.current(spark).join(touched, ["corpus", "decade"], "left_semi")
+        # Read the stored batch back: another action on ``changed`` would rerun the
+        # stateful aggregate of the micro-batch.
+        stored = self.counts.batch_rows(spark, batch_id)
+        touched = broadcast_if_small(stored.select("corpus", "decade").distinct())
+        # The current sums of the touched decades feed both hot-key tables, both word-count
+        # joins and the totals; storing them once resolves the change log once per batch.
+        counts = pin(self.counts.current(spark).join(touched, ["corpus", "decade"], "left_semi"))
         report = top_pairs(scored_from_counts(_count_tables(counts)), self.k)
         # One marker row per touched decade, so a decade whose report became empty is
         # still replaced; readers drop the markers.

@@ -57,6 +57,13 @@ class ChangelogTable:
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._snapshot(spark, batch_id)
 
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stored rows of one committed batch, read back without recomputing it."""
+        attempt = committed_attempt(spark, self._dir("batch", batch_id))
+        if not attempt:
+            raise FileNotFoundError(f"batch {batch_id} of {self.path} is not committed")
+        return spark.read.schema(f"{self.schema}, {BATCH_COL} bigint").parquet(attempt).drop(BATCH_COL)
+
     def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
         target = self._dir("snapshot", batch_id)
         if committed_attempt(spark, target):
