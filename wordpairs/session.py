@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 import time
@@ -27,6 +28,14 @@ RECOMMENDED_CONF = {
     ),
 }
 
+# Bytes of stored input per scan split and per shuffle partition. Parsing a line and its
+# aggregation buffers take a few times its stored size, so a split of this size is
+# aggregated in an executor's memory share without spilling much.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Upper bound on the initial shuffle partition count: map-output bookkeeping grows with
+# map tasks times reduce partitions, and adaptive execution coalesces small partitions.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
 # Largest row count that a size-checked broadcast accepts.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -50,6 +59,52 @@ def build_session(
     return builder.getOrCreate()
 
 
+def partition_settings(
+    input_bytes: int,
+    task_slots: int,
+    target_bytes: int = TARGET_PARTITION_BYTES,
+    max_partitions: int = MAX_SHUFFLE_PARTITIONS,
+) -> dict[str, str]:
+    """Scan and shuffle settings for ``input_bytes`` of stored input on ``task_slots`` cores.
+
+    Every job starts from the raw lines, so the largest shuffles (the pair sums and the
+    full ranking) scale with the input. The initial shuffle partition count gives each
+    partition about ``target_bytes`` of input and at least two waves of tasks; adaptive
+    execution then coalesces partitions that come out small. The full ranking
+    range-partitions into exactly this many partitions.
+    """
+    wanted = math.ceil(max(input_bytes, 0) / target_bytes)
+    partitions = min(max(wanted, 2 * task_slots), max(max_partitions, 2 * task_slots))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+    }
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size in storage of the files under ``paths``, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
+    return int(total)
+
+
+def size_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Measure the input under ``paths`` and apply ``partition_settings`` to the session.
+
+    The settings are SQL settings, so they take effect for jobs planned after the call.
+    Returns the applied settings.
+    """
+    settings = partition_settings(stored_bytes(spark, paths), spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
