@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpairs.llm import bpe, fingerprints, licenses, packing, quality, substrings
+from wordpairs.llm import (
+    bpe, fingerprints, licenses, lines, neardup, packing, pii, quality, substrings, vectors,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -91,3 +93,44 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document; a document alone is its own class."""
+    docs = _table(spark, tables_dir, "documents")
+    classes = neardup.near_duplicates(docs)
+    return docs.select("doc_id").join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.col("doc_id").eqNullSafe(F.coalesce("class_id", "doc_id")).alias("kept"),
+    )
+
+
+def page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readable text of every page without the boilerplate lines of its host."""
+    pages = _table(spark, tables_dir, "pages").select(
+        "page_id", F.lower(F.expr("try_parse_url(url, 'HOST')")).alias("host"), lines.html_text(F.col("html")).alias("text")
+    )
+    cleaned = lines.drop_boilerplate(pages.withColumn("n_lines", F.size(lines.text_lines(F.col("text")))), "host", "text")
+    return cleaned.select(
+        "page_id", "host", "n_lines", F.size(lines.text_lines(F.col("text"))).alias("n_kept"), F.col("text").alias("kept_text")
+    )
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of each label and the one kept of every group."""
+    return vectors.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the place of each find."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", pii.personal_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s.by_pattern)
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, pii.KINDS)
+    return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("found").alias("spans"))
