@@ -2,8 +2,9 @@
 
 ``tables_dir`` holds ``gram1_lines.parquet`` (word count records), ``gram2_lines.parquet``
 (pair count records) and ``stop_lines.parquet`` (stop-word list lines). Every job reads
-them whole and returns a lazy DataFrame; jobs that write tables put them in a new
-folder under the session's shared checkpoint folder.
+them whole and returns a DataFrame. Many run Spark jobs when called, to store sums that
+several joins read or to write their tables, which go to a new folder under the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordpairs.operators import audit, history, ranking, scoring, words
 from wordpairs.operators.counts import (
+    decade_pair_counts as _pair_counts,
     assign_decades as _assign_decades,
     decade_sums,
     totals_from_sums,
@@ -86,6 +88,11 @@ class Corpus:
     def stopwords(self) -> DataFrame:
         return _load_stopwords(stop_lines(self.spark, self.tables_dir))
 
+    @property
+    def pair_counts(self) -> DataFrame:
+        """The pair sums alone, without reading the word lines."""
+        return _pair_counts(_drop_stop_bigrams(self.bigrams, stop_side(self.stopwords)))
+
     @property
     def counts(self) -> CountTables:
         if self._counts is None:
@@ -124,13 +131,21 @@ def parse_bigram_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_lines_fail_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse strictly: the first malformed number that is read fails the job.
+
+    Only lines that are read are checked, so looking at a few rows may not fail.
+    """
     c = Corpus(spark, tables_dir)
     return _parse_lines_fail_policy(c.word_lines, c.pair_lines)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every rejected line to a quarantine table; returns the table."""
     c = Corpus(spark, tables_dir)
-    return _quarantine_bad_lines(c.word_lines, c.pair_lines)
+    folder = new_work_dir(spark, "quarantine")
+    rejected = _quarantine_bad_lines(c.word_lines, c.pair_lines)
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def ingest_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +195,7 @@ def decade_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decade_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Corpus(spark, tables_dir).counts.pair_counts
+    return Corpus(spark, tables_dir).pair_counts
 
 
 def attach_c1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +348,7 @@ def stop_filter_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_key_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.join_key_skew_profile(Corpus(spark, tables_dir).counts.pair_counts)
+    return audit.join_key_skew_profile(Corpus(spark, tables_dir).pair_counts)
 
 
 # ------------------------------------------------------------------ files and stages
@@ -370,10 +385,11 @@ def write_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         stage_io.write_stage(scored.where(mine), f"{folder}/scored/{corpus}", "scored")
         back = stage_io.read_stage(spark, f"{folder}/scored/{corpus}", "scored")
         parts.append(back.select(F.lit(corpus).alias("corpus"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return staged.union_all(spark, parts, _stage_schema("scored"))
+
+
+def _stage_schema(stage: str) -> str:
+    return ", ".join(["corpus string", *(f"{name} {kind}" for name, kind in stage_io.STAGE_LAYOUTS[stage])])
 
 
 def _corpora(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -394,7 +410,8 @@ def _run_one_stage(spark: SparkSession, tables_dir: str, upto: str) -> tuple[str
     corpora = _corpora(spark, tables_dir)
     for corpus in corpora:
         path = {s: staged.stage_path(run_dir, corpus, s) for s in staged.STAGES}
-        staged.stage_decade_totals(spark, inputs, corpus, path["totals"])
+        if upto != "pairs_c1":  # which needs no totals
+            staged.stage_decade_totals(spark, inputs, corpus, path["totals"])
         if upto == "totals":
             continue
         staged.stage_join_c1(spark, inputs, corpus, path["pairs_c1"])
@@ -414,10 +431,7 @@ def _read_back(spark: SparkSession, run_dir: str, corpora: list[str], stage: str
         )
         for c in corpora
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return staged.union_all(spark, parts, _stage_schema(stage))
 
 
 def stage_decade_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +467,5 @@ def write_report_files(spark: SparkSession, tables_dir: str, corpus: str | None
         parts.append(
             back.select(F.lit(name).alias("corpus"), "decade", "w1", "w2", "llr", "file_name", "line_no")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    schema = "corpus string, decade int, w1 string, w2 string, llr double, file_name string, line_no int"
+    return staged.union_all(spark, parts, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wordpairs.functions.score import rounded_score
 from wordpairs.schemas import REPORT_COLUMNS
-from wordpairs.session import checkpoint_dir
+from wordpairs.session import broadcast_if_small, checkpoint_dir
 
 # Spark plans the group limit for k up to spark.sql.optimizer.windowGroupLimitThreshold.
 WINDOW_LIMIT_MAX_K = 1000
@@ -94,7 +94,7 @@ def rank_within(
     cond = F.col("_task") == F.col("_otask")
     for i, g in enumerate(group):
         cond = cond & (F.col(g) == F.col(f"_o{i}"))
-    ranked = tagged.join(offsets, cond, "inner").withColumn(
+    ranked = tagged.join(broadcast_if_small(offsets), cond, "inner").withColumn(
         rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
     return ranked.drop("_task", "_pos", "_first", "_before", "_otask", *[f"_o{i}" for i in range(len(group))])

@@ -15,7 +15,7 @@ def _with_total(word_counts: DataFrame, totals: DataFrame) -> DataFrame:
     )
     on = (F.col("corpus") == F.col("_tc")) & (F.col("decade") == F.col("_td"))
     return word_counts.join(side, on, "inner").withColumn(
-        "per_million", F.try_divide(F.col("c") * F.lit(1000000), F.col("n"))
+        "per_million", F.try_divide(F.col("c").cast("double") * F.lit(1000000), F.col("n"))
     )
 
 

@@ -13,6 +13,7 @@ stage is written again into a fresh attempt.
 
 from __future__ import annotations
 
+import functools
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -119,6 +120,11 @@ def stage_report(spark: SparkSession, scored_path: str, out: str, k: int = 100)
     return write_report(report, out)
 
 
+def union_all(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    """All rows of ``parts``; without any part, no rows of ``schema``."""
+    return functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
 def new_run_dir(spark: SparkSession, runs_root: str) -> str:
     """A new, time-stamped run folder under ``runs_root`` that did not exist before."""
     stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
@@ -163,10 +169,7 @@ def read_run_report(spark: SparkSession, run_dir: str, corpora: list[str]) -> Da
         )
         for c in corpora
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(spark, parts, "corpus string, decade int, rank int, w1 string, w2 string, llr double")
 
 
 def run_stages(
@@ -191,9 +194,3 @@ def corpora_of(spark: SparkSession, word_lines_path: str) -> list[str]:
     """The corpora present in a word-lines table (a handful of names)."""
     rows = read_gram_lines(spark, word_lines_path).select("corpus").distinct().orderBy("corpus").collect()
     return [r.corpus for r in rows]
-
-
-def ranked_stage_rows(spark: SparkSession, scored_path: str) -> DataFrame:
-    """Every row of a scored stage table with its rank, for checks of stage 4."""
-    scored = read_stage(spark, scored_path, "scored").withColumn("corpus", F.lit(""))
-    return rank_pairs_by_decade(scored)

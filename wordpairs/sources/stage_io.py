@@ -79,6 +79,16 @@ def committed_attempt(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{name.strip()}" if name else None
 
 
+def _finished(spark: SparkSession, path: str) -> str:
+    """The folder to read for ``path``: its committed attempt, or a plain folder of files."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"table not found: {path}")
+    attempt = committed_attempt(spark, path)
+    if not attempt and any(name.startswith("attempt-") for name in list_dirs(spark, path)):
+        raise FileNotFoundError(f"the write of this table did not finish: {path}")
+    return attempt or path
+
+
 def commit_text(lines: DataFrame, table_dir: str) -> str:
     """Write a one-column ``value`` DataFrame as text into a new attempt and commit it."""
     spark = lines.sparkSession
@@ -109,6 +119,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 # ---------------------------------------------------------------- stage tables
 
 
+# Scores are decimals, with or without an exponent, or NaN; nothing else a cast accepts.
+DECIMAL_OR_NAN = r"^(?:NaN|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
+
+
 def _field_text(name: str, kind: str) -> Column:
     if kind == "double":
         return stage_double_text(F.col(name))
@@ -133,7 +147,7 @@ def _typed_field(parts: Column, index: int, kind: str) -> Column:
     if kind == "bigint":
         return strict_long(text)
     if kind == "double":
-        return text.try_cast("double")
+        return F.when(text.rlike(DECIMAL_OR_NAN), text.try_cast("double"))
     return text
 
 
@@ -165,12 +179,10 @@ def parse_stage_lines(lines: DataFrame, kind: str) -> DataFrame:
 def read_stage(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a stage table from a folder (or committed table folder) of text files.
 
-    A missing path fails the job.
+    A missing path fails the job, and so does a table whose write never finished. Only a
+    line feed ends a row: words may hold carriage returns.
     """
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"stage table not found: {path}")
-    source = committed_attempt(spark, path) or path
-    return parse_stage_lines(spark.read.text(source), kind)
+    return parse_stage_lines(spark.read.text(_finished(spark, path), lineSep="\n"), kind)
 
 
 # ---------------------------------------------------------------- reports
@@ -211,10 +223,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     A report file holds at most k lines per decade, so each file is read whole and
     numbered; ``rank`` is the line's place among the lines of its decade in that file.
     """
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"report not found: {path}")
-    source = committed_attempt(spark, path) or path
-    files = spark.read.text(source, wholetext=True).select(
+    files = spark.read.text(_finished(spark, path), wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value")
     )
     lines = files.select(

@@ -48,12 +48,23 @@ class StreamFolders:
         return f"{self.root.rstrip('/')}/tables/{name}"
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
-    """A stream of count records from the Parquet files landing in ``landing_dir``."""
+# Files of one micro-batch. Every batch has a fixed cost, and the live report re-scores the
+# decades it touches, so a backlog is read in few large batches.
+FILES_PER_BATCH = 500
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of count records from the Parquet files landing in ``landing_dir``.
+
+    Files count however old they are: by default the source would skip those modified more
+    than a week before the newest one, which is what files copied with their times look
+    like. The price is that the checkpoint remembers every file it has seen.
+    """
     return (
         spark.readStream.schema(GRAM_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 
@@ -73,7 +84,7 @@ TOTALS_SCHEMA = "corpus string, decade int, n bigint"
 PAIR_COUNTS_SCHEMA = "corpus string, decade int, w1 string, w2 string, c12 bigint"
 
 
-def stream_decade_totals(spark: SparkSession, word_landing: str, folders: StreamFolders, max_files: int = 1) -> DataFrame:
+def stream_decade_totals(spark: SparkSession, word_landing: str, folders: StreamFolders, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Keep N per corpus and decade current as word files land; returns the stored table."""
     table = ChangelogTable(folders.table("decade_totals"), ["corpus", "decade"], TOTALS_SCHEMA)
     unigrams = parse_unigram_lines(landed_lines(spark, word_landing, max_files))
@@ -91,7 +102,7 @@ def stream_pair_counts(
     pair_landing: str,
     stop_lines_path: str,
     folders: StreamFolders,
-    max_files: int = 1,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep c12 of every non-stop pair current as pair files land; returns the stored table."""
     table = ChangelogTable(folders.table("pair_counts"), ["corpus", "decade", "w1", "w2"], PAIR_COUNTS_SCHEMA)
@@ -116,7 +127,7 @@ def _both_streams(spark: SparkSession, word_landing: str, pair_landing: str, max
 
 
 def stream_quarantine(
-    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = 1
+    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append every rejected line, with its reason, to the quarantine table as files land."""
     words, pairs = _both_streams(spark, word_landing, pair_landing, max_files)
@@ -127,7 +138,7 @@ def stream_quarantine(
 
 
 def stream_typed_rows(
-    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = 1
+    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append parsed word and pair rows to typed tables, and rejected lines to quarantine.
 
@@ -155,7 +166,7 @@ MONITOR_SCHEMA = "ngram_size int, corpus string, window_start timestamp, files b
 
 
 def stream_landing_monitor(
-    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = 1
+    spark: SparkSession, word_landing: str, pair_landing: str, folders: StreamFolders, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Hourly windows of landing time: files, records and rejected records per window."""
     words, pairs = _both_streams(spark, word_landing, pair_landing, max_files)
@@ -242,7 +253,7 @@ def stream_collocations(
     pair_landing: str,
     stop_lines_path: str,
     folders: StreamFolders,
-    max_files: int = 1,
+    max_files: int = FILES_PER_BATCH,
     k: int = 100,
 ) -> DataFrame:
     """Keep the top k pairs of every corpus and decade current as word and pair files land.

@@ -52,7 +52,10 @@ class ChangelogTable:
         """Store the changed rows of one micro-batch once, however often it is replayed."""
         spark = rows.sparkSession
         target = self._dir("batch", batch_id)
-        if not committed_attempt(spark, target):
+        if committed_attempt(spark, target):
+            # The query still has to run: its state is committed by reading the batch.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
             commit_parquet(rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), target)
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._snapshot(spark, batch_id)
