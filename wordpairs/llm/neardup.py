@@ -222,13 +222,15 @@ def near_duplicates(
         "near-pairs",
     )
     needed = pairs.select("id").union(pairs.select(F.col("center").alias("id"))).distinct()
-    texts = stored(source.join(needed, "id", "left_semi"), "near-texts")
+    # Candidates grow with the corpus: plan their joins as shuffles at every size.
+    texts = stored(source.join(needed.hint("merge"), "id", "left_semi"), "near-texts")
 
     @F.arrow_udf("double")
     def compare(one: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array([weights.similarity(a.as_py(), b.as_py()) for a, b in zip(one, other)], pa.float64())
 
-    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("center"), F.col("text").alias("other")), "center")
+    others = texts.select(F.col("id").alias("center"), F.col("text").alias("other"))
+    both = pairs.join(texts.hint("merge"), "id").join(others.hint("merge"), "center")
     near = both.select("id", "center", compare("text", "other").alias("alike")).where(F.col("alike") >= similarity)
     links = copies.union(near.select("id", "center")).toDF("a", "b")
     return components(links).toDF(id_column, "class_id")
