@@ -15,6 +15,7 @@ passage that very many documents share so costs one entry per stretch, not per d
 from __future__ import annotations
 
 import functools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,18 +85,27 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 _PACKED = pa.schema([("share", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary())])
-_REPLY = pa.schema([("id", pa.int64()), ("repeated", pa.binary())])
 
 
-def _by_owner(owners: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the hashes of its repeated windows."""
-    order = np.argsort(owners, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.empty(0, int)
-    data, cuts = hashes.astype("<u8").tobytes(), (8 * np.r_[starts, len(owners)]).tolist()
-    return pa.RecordBatch.from_arrays(
-        [pa.array(owners[starts], pa.int64()), pa.array([data[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())],
-        schema=_REPLY,
+def _home(number: int, homes: int) -> int:
+    """The task that cleans a document; the same as the ``crc32`` of its id in SQL."""
+    return zlib.crc32(str(number).encode()) % homes
+
+
+def _by_home(owners: np.ndarray, hashes: np.ndarray, homes: int) -> pa.Table:
+    """One row per home with the repeated windows of its documents."""
+    documents, places = np.unique(owners, return_inverse=True)
+    home = np.array([_home(d, homes) for d in documents.tolist()], np.int64)[places]
+    order = np.argsort(home, kind="stable")
+    home, owners, hashes = home[order], owners[order], hashes[order]
+    cuts = np.flatnonzero(np.diff(home)) + 1
+    parts = list(zip(np.split(owners, cuts), np.split(hashes, cuts))) if len(home) else []
+    return pa.table(
+        {
+            "home": pa.array(home[np.r_[0, cuts]] if len(home) else [], pa.int32()),
+            "owners": pa.array([_planes(o) for o, _ in parts], pa.binary()),
+            "hashes": pa.array([_planes(h) for _, h in parts], pa.binary()),
+        }
     )
 
 
@@ -127,13 +137,13 @@ def _pack_stretch(ids: list[int], found: list[np.ndarray], shares: int, turn: in
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), _PACKED.types)], schema=_PACKED)
 
 
-def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(id, repeated): hashes of the windows that also start in a document with a smaller id.
+def repeated_windows(docs: DataFrame, homes: int, size: int = WINDOW_WORDS) -> DataFrame:
+    """(home, owners, hashes): windows that also start in a document with a smaller id.
 
-    ``docs`` has the columns id (long) and text. A document may get several rows, at most
-    one entry for each of its distinct windows in all.
+    ``docs`` has the columns id (long) and text. Entries are packed by home, the task that
+    will clean their documents, so there are no rows per document.
     """
-    shares = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * homes
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, held, turn = [], [], 0, TaskContext.get().partitionId()
@@ -158,10 +168,10 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         if packed.column("share")[0].as_py() < shares:
             hashes, owners, _, later = _smallest(hashes, owners)
             hashes, owners = hashes[later], owners[later]
-        return pa.Table.from_batches([_by_owner(owners, hashes)])
+        return _by_home(owners, hashes, homes)
 
     packed = docs.where(F.col("id").isNotNull()).mapInArrow(pack, "share int, hashes binary, owners binary")
-    return packed.groupBy("share").applyInArrow(compare, "id long, repeated binary")
+    return packed.groupBy("share").applyInArrow(compare, "home int, owners binary, hashes binary")
 
 
 def removal_mask(hashes: np.ndarray, repeated: np.ndarray, many: int, size: int = WINDOW_WORDS) -> np.ndarray:
@@ -185,30 +195,41 @@ def remove_repeated(
     an id are kept whole and nothing is removed on their account. Null texts have no
     words. Other columns are ignored, and an empty table gives no rows.
     """
+    homes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    replies = repeated_windows(source, size).groupBy("id").agg(F.collect_list("repeated").alias("repeated"))
+    replies = repeated_windows(source, homes, size)
+    home = F.coalesce(F.crc32(F.col("id").cast("string")) % homes, F.lit(0)).cast("int")
+    sent = source.select(home.alias("home"), "id", "text").unionByName(replies, allowMissingColumns=True)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, hashes, known = [], [], None
         for batch in batches:
             rows = []
-            for text, replies in zip(batch.column("text"), batch.column("repeated").to_pylist()):
-                words, removed = text_words(text.as_py()), 0
-                if replies:
-                    repeated = np.frombuffer(b"".join(replies), "<u8")
-                    mask = removal_mask(window_hashes(words, size), repeated, len(words), size)
-                    removed = int(mask.sum())
+            columns = (batch.column(c) for c in ("id", "text", "owners", "hashes"))
+            for number, text, some_owners, some_hashes in zip(*columns):
+                if some_owners.is_valid:  # these come first
+                    owners.append(_from_planes(some_owners.as_py()))
+                    hashes.append(_from_planes(some_hashes.as_py()))
+                    continue
+                if known is None:
+                    known = np.concatenate([*owners, np.empty(0, np.uint64)]).view(np.int64)
+                    order = np.argsort(known)
+                    known = known[order]
+                    repeated = np.concatenate([*hashes, np.empty(0, np.uint64)])[order]
+                    owners, hashes = [], []
+                number, words = number.as_py(), text_words(text.as_py())
+                low, high = np.searchsorted(known, [number, number + 1]) if number is not None else (0, 0)
+                kept = words
+                if low < high:
+                    mask = removal_mask(window_hashes(words, size), repeated[low:high], len(words), size)
                     kept = [w for w, gone in zip(words, mask.tolist()) if not gone]
-                else:
-                    kept = words
-                rows.append((len(words), removed, b" ".join(kept).decode()))
-            types = [pa.int64(), pa.int64(), pa.string()]
-            arrays = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, types)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *arrays], ["id", "n_words", "n_removed", "kept_text"]
-            )
+                rows.append((number, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+            arrays = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_words", "n_removed", "kept_text"])
 
     return (
-        source.join(replies, "id", "left")
+        sent.repartitionById(homes, "home").sortWithinPartitions(F.col("owners").isNull())
         .mapInArrow(clean, "id long, n_words long, n_removed long, kept_text string")
         .withColumnRenamed("id", id_column)
     )
