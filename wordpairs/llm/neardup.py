@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordpairs.llm.batches import portions
 from wordpairs.llm.components import components
 from wordpairs.llm.stored import stored
 from wordpairs.llm.substrings import text_words, window_hashes
@@ -70,7 +71,7 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH_ROWS * SKETCH_SLOTS, np.int64)
         waiting, held = [], 0
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column(0):
                 slots = _slots(shingles(text.as_py())[0]).ravel()
                 waiting.append(slots)
@@ -194,7 +195,7 @@ def near_duplicates(
     )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 words = text_words(text)

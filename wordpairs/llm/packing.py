@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from wordpairs.llm.batches import portions
 from wordpairs.llm.bpe import encoder
 from wordpairs.llm.stored import stored
 
@@ -86,7 +87,7 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str, spec: str, capaci
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, places = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in batches:
+        for batch in portions(batches):
             origin, rows = [], []
             for row, text in enumerate(batch.column("text")):
                 ids = encoder(spec).encode(text.as_py() or "") + end
