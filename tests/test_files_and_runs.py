@@ -131,3 +131,16 @@ def test_sequence_files_read_back_whole(spark):
     text_folder = new_work_dir(spark, "test-text")
     spark.createDataFrame([(l,) for l in lines], "value string").write.text(text_folder)
     assert sorted(r.line for r in read_text_lines(spark, [text_folder], "eng").collect()) == sorted(lines)
+
+
+def test_staged_run_from_raw_files_equals_run_from_tables(spark):
+    tables, root = data_dir("sf0.001"), new_work_dir(spark, "test-raw")
+    inputs = staged.Inputs(f"{root}/words", f"{root}/pairs", f"{root}/stop", raw_files=True)
+    for folder, lines in ((inputs.word_lines, word_lines), (inputs.pair_lines, pair_lines)):
+        english = lines(spark, tables).where("corpus = 'eng'").select("line")
+        english.rdd.map(lambda r: (2**31, r.line)).saveAsSequenceFile(f"{folder}/eng")
+    stop_lines(spark, tables).select("line").write.text(inputs.stop_lines)
+    _, report = staged.run_stages(spark, inputs, f"{root}/runs", ["eng"])
+    expected = jobs.collocations_top100(spark, tables).where("corpus = 'eng'")
+    columns = ["corpus", "decade", "rank", "w1", "w2", "llr"]
+    assert sorted(map(tuple, report.collect()), key=repr) == sorted(map(tuple, expected.select(columns).collect()), key=repr)

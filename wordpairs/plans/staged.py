@@ -39,17 +39,23 @@ from wordpairs.sources.stage_io import (
 )
 from wordpairs.session import pin
 from wordpairs.sources.tables import read_gram_lines, read_stop_lines
+from wordpairs.sources.text_files import read_sequence_lines, read_stop_files
 
 STAGES = ("totals", "pairs_c1", "scored", "report")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Paths of the landed tables a run reads."""
+    """Paths of the landed tables a run reads, or of the raw files as they are shipped.
+
+    With ``raw_files``, the two count paths hold one folder of SequenceFiles for each
+    corpus, named like it, and the stop path holds plain stop-list files.
+    """
 
     word_lines: str
     pair_lines: str
     stop_lines: str
+    raw_files: bool = False
 
 
 def _require(spark: SparkSession, *paths: str) -> None:
@@ -58,16 +64,19 @@ def _require(spark: SparkSession, *paths: str) -> None:
             raise FileNotFoundError(f"input path not found: {path}")
 
 
-def _corpus_lines(spark: SparkSession, path: str, corpus: str) -> DataFrame:
+def _corpus_lines(spark: SparkSession, inputs: Inputs, path: str, corpus: str) -> DataFrame:
+    if inputs.raw_files:
+        return read_sequence_lines(spark, [f"{path.rstrip('/')}/{corpus}"], corpus)
     return read_gram_lines(spark, path).where(F.col("corpus") == F.lit(corpus))
 
 
 def _stopwords(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return stop_side(load_stopwords(read_stop_lines(spark, inputs.stop_lines)))
+    read = read_stop_files if inputs.raw_files else read_stop_lines
+    return stop_side(load_stopwords(read(spark, inputs.stop_lines)))
 
 
 def _word_counts(spark: SparkSession, inputs: Inputs, corpus: str, stop: DataFrame) -> DataFrame:
-    unigrams = parse_unigram_lines(_corpus_lines(spark, inputs.word_lines, corpus))
+    unigrams = parse_unigram_lines(_corpus_lines(spark, inputs, inputs.word_lines, corpus))
     return decade_word_counts(drop_stop_unigrams(unigrams, stop))
 
 
@@ -78,7 +87,7 @@ def stage_path(run_dir: str, corpus: str, stage: str) -> str:
 def stage_decade_totals(spark: SparkSession, inputs: Inputs, corpus: str, out: str) -> str:
     """Stage 1: N per decade of one corpus, stop words included, as ``decade TAB n``."""
     _require(spark, inputs.word_lines)
-    unigrams = parse_unigram_lines(_corpus_lines(spark, inputs.word_lines, corpus))
+    unigrams = parse_unigram_lines(_corpus_lines(spark, inputs, inputs.word_lines, corpus))
     totals = decade_totals(unigrams)
     return write_stage(totals, out, "totals")
 
@@ -87,7 +96,7 @@ def stage_join_c1(spark: SparkSession, inputs: Inputs, corpus: str, out: str) ->
     """Stage 2: non-stop pair counts with the first word's count, as text."""
     _require(spark, inputs.word_lines, inputs.pair_lines, inputs.stop_lines)
     stop = _stopwords(spark, inputs)
-    bigrams = parse_bigram_lines(_corpus_lines(spark, inputs.pair_lines, corpus))
+    bigrams = parse_bigram_lines(_corpus_lines(spark, inputs, inputs.pair_lines, corpus))
     pairs = pin(decade_pair_counts(drop_stop_bigrams(bigrams, stop)))
     words = _word_counts(spark, inputs, corpus, stop)
     return write_stage(attach_c1(pairs, words), out, "pairs_c1")

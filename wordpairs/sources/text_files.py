@@ -31,7 +31,7 @@ def _landed(df: DataFrame, corpus: str) -> DataFrame:
 def read_sequence_lines(spark: SparkSession, paths: Sequence[str], corpus: str) -> DataFrame:
     """Count records from SequenceFiles of (long key, text line); the key is kept as rec_key."""
     rdd = spark.sparkContext.sequenceFile(",".join(paths))
-    df = spark.createDataFrame(rdd, "rec_key long, line string")
+    df = spark.createDataFrame(rdd, "rec_key long, line string", verifySchema=False)
     return _landed(df, corpus)
 
 
@@ -39,3 +39,8 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str], corpus: str) -> D
     """Count records from plain-text files, one record per line; rec_key is NULL."""
     df = spark.read.text(list(paths)).select(F.lit(None).cast("bigint").alias("rec_key"), F.col("value").alias("line"))
     return _landed(df, corpus)
+
+
+def read_stop_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of plain stop-list files, one entry per line, for ``load_stopwords``."""
+    return spark.read.text(path).select(F.input_file_name().alias("list_name"), F.col("value").alias("line"))
