@@ -95,6 +95,12 @@ def test_fingerprints_ignore_order_and_take_changes():
     assert str(one) != str(fingerprints.Fingerprint.of("a b c\nsecond line\nthird\nthird"))
 
 
+def test_long_runs_of_one_character_stay_alike():
+    whole = fingerprints.Fingerprint.of("a" * 40_000)
+    edited = fingerprints.replace_tail("a" * 40_000, whole, 30_000, made_text(1, 1200))[1]
+    assert whole.likeness(edited) > 0.8
+
+
 def test_edited_documents_borrow_from_the_next(spark):
     rows = [(3, "abcdefgh"), (1, None), (2, "é" * 9 + "\nxyz"), (9, "k")]
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(table(spark, rows)).collect()}

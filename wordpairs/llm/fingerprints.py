@@ -6,9 +6,10 @@ matter, and a paragraph is inserted or deleted by adding or subtracting its vect
 reading the rest of the document.
 
 A vector has two kinds of lanes. The exact lanes (64 bits each) are a cryptographic hash of
-the paragraph, so equal sums mean equal multisets. The likeness lanes (16 bits each) count
-the paragraph's byte sequences with random signs; inner products of such counts estimate
-how much two documents share, also when an edit changed part of a paragraph.
+the paragraph, so equal sums mean equal multisets. The likeness lanes count the paragraph's
+byte sequences with random signs; inner products of such counts estimate how much two
+documents share, also when an edit changed part of a paragraph. They too have 64 bits each,
+so that no text is long enough to overflow them.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ class Fingerprint:
             lanes = (sequences * _SPREAD >> np.uint64(55)).astype(np.int64)
             signed = np.bincount(lanes, minlength=2 * LIKENESS_LANES)
             total += signed[:LIKENESS_LANES] - signed[LIKENESS_LANES:]
-        return total.astype(np.int16)
+        return total
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.counts + other.counts)
@@ -71,7 +72,7 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.counts - other.counts)
 
     def __str__(self) -> str:
-        return (self.exact.astype("<u8").tobytes() + self.counts.astype("<i2").tobytes()).hex()
+        return (self.exact.astype("<u8").tobytes() + self.counts.astype("<i8").tobytes()).hex()
 
     def likeness(self, other: Fingerprint) -> float:
         """0 (nothing shared) to 1 (the same paragraphs), from the fingerprints alone."""
