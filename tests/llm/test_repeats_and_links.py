@@ -70,6 +70,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert neardup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_copies_stay_alike_in_a_large_group(spark):
+    words = made_text(1, 400).split()
+    rows = [(1000 + n, made_text(n + 2, 100)) for n in range(120)]
+    for n in range(60):
+        copy = list(words)
+        for place in (40 + n, 150 + 2 * n, 300 + n):
+            copy[place] = f"changed{n}"
+        rows.append((n, " ".join(copy)))
+    got = {r.doc_id: r.class_id for r in neardup.near_duplicates(table(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(60), 0)
+
+
 def test_weighted_samples_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(5)
     hashes = rng.integers(1, 1 << 63, 300).astype(np.uint64)

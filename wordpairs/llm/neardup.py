@@ -2,7 +2,8 @@
 
 A text is the weighted set of its word shingles (runs of five words). A shingle weighs its
 frequency in the text times its inverse document frequency, so passages that a good part
-of the corpus shares count for little. Consistent weighted sampling draws from each set so
+of the corpus shares count for little. Documents are counted once per group of near copies,
+so that a text weighs the same however often it was copied. Consistent weighted sampling draws from each set so
 that two sets draw the same shingle with a probability equal to their weighted Jaccard
 similarity. Texts that agree in a whole band of draws become candidates, and candidates
 are kept only if their weighted Jaccard similarity, computed from the texts, is high
@@ -19,7 +20,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wordpairs.llm.batches import portions
 from wordpairs.llm.components import components
@@ -38,6 +38,9 @@ SKETCH_BLOCK = 2048
 RARE_SHARE = 0.01
 LEAST_WEIGHT = 0.05
 
+# Shingles of an outline, which estimates the similarity of unweighted sets to about 0.035.
+OUTLINE_BITS = 7
+
 # Hash bits that choose the random numbers of a draw, and shingles sampled at a time.
 TABLE_BITS = 16
 SAMPLE_ROWS = 1 << 15
@@ -54,6 +57,15 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(hashes, return_counts=True)
 
 
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of each of 128 equal ranges; an empty range takes the next one's.
+
+    Two sets agree at a place with a probability equal to their Jaccard similarity.
+    """
+    edges = np.arange(1 << OUTLINE_BITS, dtype=np.uint64) << np.uint64(64 - OUTLINE_BITS)
+    return hashes[np.searchsorted(hashes, edges) % len(hashes)]
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     """Place of each shingle in each row of the sketch, as one flat index."""
     mixed = hashes * _MIX
@@ -152,9 +164,9 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def band_keys(hashes: np.ndarray, weights: np.ndarray) -> list[int]:
+def band_keys(samples: np.ndarray) -> list[int]:
     """One key per band of draws."""
-    samples = weighted_samples(hashes, weights).reshape(BANDS, DRAWS)
+    samples = samples.reshape(BANDS, DRAWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX
     for column in samples.T:
         keys = (keys ^ column) * _MIX
@@ -168,6 +180,60 @@ def _centers(keys: DataFrame) -> DataFrame:
     return stored(shared.where("first < last"), "near-centers")
 
 
+def _star_pairs(banded: DataFrame) -> DataFrame:
+    """(id, center): every text with the texts of smallest and largest id that share a key."""
+    return stored(
+        banded.join(_centers(banded), "key")
+        .select("id", F.explode(F.array("first", "last")).alias("center"))
+        .where("id <> center")
+        .select(F.greatest("id", "center").alias("id"), F.least("id", "center").alias("center"))
+        .distinct(),
+        "near-pairs",
+    )
+
+
+def _outlines(source: DataFrame) -> DataFrame:
+    """(id, words, bands, outline) of every text with words; ``words`` is a hash of them all."""
+    names = ["id", "words", "bands", "outline"]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+        for batch in portions(batches):
+            rows = []
+            for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
+                words = text_words(text)
+                if words:
+                    whole = int(window_hashes(words, len(words)).view(np.int64)[0])
+                    places = outline(shingles(text)[0])
+                    # Draws of a band lie apart, as neighbours in a short text are often equal.
+                    bands = band_keys(places[: 4 * BANDS * DRAWS : 4].reshape(DRAWS, BANDS).T)
+                    rows.append((number, whole, bands, places.astype("<u2").tobytes()))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    return stored(source.mapInArrow(draw, "id long, words long, bands array<long>, outline binary"), "near-outlines")
+
+
+def _repeats(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """Ids of the texts whose group of copies and near copies holds a smaller id.
+
+    Near copies are judged by their outlines, in which all shingles weigh the same.
+    """
+
+    @F.arrow_udf("double")
+    def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
+        sides = (np.frombuffer(b"".join(side.to_pylist()), "<u2").reshape(len(side), -1) for side in (one, other))
+        return pa.array(np.equal(*sides).mean(axis=1))
+
+    single = outlines.join(copies, "id", "left_anti")
+    pairs = _star_pairs(single.select("id", F.explode("bands").alias("key")))
+    own = outlines.select("id", "outline")
+    both = pairs.join(own, "id").join(own.toDF("center", "other"), "center")
+    near = both.select("id", "center", agreement("outline", "other").alias("alike")).where(F.col("alike") >= similarity)
+    groups = components(near.select(F.col("id").alias("a"), F.col("center").alias("b")))
+    return stored(copies.select("id").union(groups.where("id <> component").select("id")).distinct(), "near-repeats")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -184,44 +250,30 @@ def near_duplicates(
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
         "id is not null and text is not null"
     )
-    documents = source.count()
-    weights = Weights(document_frequencies(source), documents)
-    schema = T.StructType(
-        [
-            T.StructField("id", T.LongType()),
-            T.StructField("words", T.LongType()),
-            T.StructField("bands", T.ArrayType(T.LongType())),
-        ]
+    outlines = _outlines(source)
+    words = outlines.select("id", F.col("words").alias("key"))
+    copies = stored(
+        words.join(_centers(words), "key").where("id <> first").select("id", F.col("first").alias("center")),
+        "near-copies",
     )
+    repeats = _repeats(outlines, copies, similarity)
+    groups = outlines.join(repeats, "id", "left_anti").count()
+    weights = Weights(document_frequencies(source.join(repeats, "id", "left_anti")), groups)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             rows = []
             for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                words = text_words(text)
-                if words:
-                    whole = int(window_hashes(words, len(words)).view(np.int64)[0])
-                    rows.append((number, whole, band_keys(*weights.of(text))))
-            columns = zip(*rows) if rows else [[]] * 3
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
-
-    signed = stored(source.mapInArrow(sign, schema), "near-signatures")
-    words = signed.select("id", F.col("words").alias("key"))
-    copies = stored(
-        words.join(_centers(words), "key").where("id <> first").select("id", F.col("first").alias("center")),
-        "near-copies",
-    )
-    single = signed.join(copies, "id", "left_anti")
-    banded = single.select("id", F.explode("bands").alias("key"))
-    pairs = stored(
-        banded.join(_centers(banded), "key")
-        .select("id", F.explode(F.array("first", "last")).alias("center"))
-        .where("id <> center")
-        .select(F.greatest("id", "center").alias("id"), F.least("id", "center").alias("center"))
-        .distinct(),
-        "near-pairs",
-    )
+                hashes, weighted = weights.of(text)
+                if len(hashes):
+                    rows.append((number, band_keys(weighted_samples(hashes, weighted))))
+            columns = zip(*rows) if rows else [[]] * 2
+            types = [pa.int64(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "bands"])
+
+    signed = stored(source.mapInArrow(sign, "id long, bands array<long>"), "near-signatures")
+    banded = signed.join(copies, "id", "left_anti").select("id", F.explode("bands").alias("key"))
+    pairs = _star_pairs(banded)
     needed = pairs.select("id").union(pairs.select(F.col("center").alias("id"))).distinct()
     # Candidates grow with the corpus: plan their joins as shuffles at every size.
     texts = stored(source.join(needed.hint("merge"), "id", "left_semi"), "near-texts")
