@@ -82,6 +82,25 @@ def test_near_copies_stay_alike_in_a_large_group(spark):
     assert got == dict.fromkeys(range(60), 0)
 
 
+def test_near_duplicates_are_found_among_texts_that_share_a_passage(spark):
+    rows, want = [], {}
+    for group in range(200):
+        passage = made_text(group, 100)
+        for n in range(4):
+            text, number = f"{passage} {made_text(1000 + 4 * group + n, 15)}", 10 * group + n
+            rows += [(number, text), (number + 4, text + " more")]
+            want |= {number: number, number + 4: number}
+    got = {r.doc_id: r.class_id for r in neardup.near_duplicates(table(spark, rows)).collect()}
+    assert got == want
+
+
+def test_similarities_of_many_texts_match_those_of_two():
+    texts = [made_text(1, 80), made_text(1, 90), made_text(2, 40), "one two " * 30, "one two " * 20, "word"]
+    weights = neardup.Weights(np.arange(neardup.SKETCH_ROWS * neardup.SKETCH_SLOTS) % 50, 100)
+    alone = [[weights.similarity(a, b) for b in texts] for a in texts]
+    assert np.allclose(weights.similarities(texts), alone, atol=1e-5)
+
+
 def test_weighted_samples_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(5)
     hashes = rng.integers(1, 1 << 63, 300).astype(np.uint64)

@@ -8,6 +8,10 @@ that two sets draw the same shingle with a probability equal to their weighted J
 similarity. Texts that agree in a whole band of draws become candidates, and candidates
 are kept only if their weighted Jaccard similarity, computed from the texts, is high
 enough. Texts with the same words are grouped first and take part once.
+
+Candidates are compared in two steps. First each text meets two texts of its band, which
+links most groups at little cost. Then the texts of a band that are still in different
+classes are all compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -41,6 +45,10 @@ LEAST_WEIGHT = 0.05
 # Shingles of an outline, which estimates the similarity of unweighted sets to about 0.035.
 OUTLINE_BITS = 7
 
+# Texts of a block, and columns of the table that a pair of blocks is compared in at a time.
+BLOCK_TEXTS = 256
+COMPARE_COLUMNS = 4096
+
 # Hash bits that choose the random numbers of a draw, and shingles sampled at a time.
 TABLE_BITS = 16
 SAMPLE_ROWS = 1 << 15
@@ -119,8 +127,11 @@ class Weights:
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         hashes, counts = shingles(text)
+        return hashes, counts * self.factor(hashes)
+
+    def factor(self, hashes: np.ndarray) -> np.ndarray:
         # The smallest count is the closest, so the largest factor is the right one.
-        return hashes, counts * self.factors[_slots(hashes)].max(axis=0)
+        return self.factors[_slots(hashes)].max(axis=0)
 
     def similarity(self, one: str, other: str) -> float:
         """Weighted Jaccard similarity: sum of smaller weights over sum of larger ones."""
@@ -130,6 +141,32 @@ class Weights:
         total = wa.sum() + wb.sum() - shared
         return float(shared / total) if total else 0.0
 
+    def similarities(self, texts: list[str]) -> np.ndarray:
+        """Weighted Jaccard similarity of every two texts, which all have words."""
+        found = [shingles(text) for text in texts]
+        hashes, counts = (np.concatenate(part) for part in zip(*found))
+        rows = np.repeat(np.repeat(np.arange(len(texts)), [len(h) for h, _ in found]), counts)
+        # A shingle's n-th occurrence is an element of its own, so that sets of elements
+        # share as much as the smaller counts say.
+        nth = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+        elements = np.repeat(hashes, counts) + nth.astype(np.uint64) * _MIX
+        weights = np.repeat(self.factor(hashes), counts).astype(float)
+        sizes = np.bincount(rows, weights, len(texts))
+        _, columns, held = np.unique(elements, return_inverse=True, return_counts=True)
+        common = held[columns] > 1
+        rows, weights = rows[common], weights[common]
+        _, columns = np.unique(columns[common], return_inverse=True)
+        order = np.argsort(columns, kind="stable")
+        rows, weights, columns = rows[order], weights[order], columns[order]
+        shared = np.zeros((len(texts), len(texts)))
+        for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, COMPARE_COLUMNS):
+            part = slice(*np.searchsorted(columns, [first, first + COMPARE_COLUMNS]))
+            table = np.zeros((len(texts), COMPARE_COLUMNS), np.float32)
+            table[rows[part], columns[part] - first] = np.sqrt(weights[part])
+            shared += table @ table.T
+        np.fill_diagonal(shared, sizes)
+        return shared / (sizes[:, None] + sizes[None, :] - shared)
+
 
 @functools.lru_cache(maxsize=1)
 def _random_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -234,6 +271,53 @@ def _repeats(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataF
     return stored(copies.select("id").union(groups.where("id <> component").select("id")).distinct(), "near-repeats")
 
 
+def _links_between_classes(
+    banded: DataFrame, classes: DataFrame, texts: DataFrame, weights: Weights, similarity: float
+) -> DataFrame:
+    """(a, b): links that join all near texts of a key which are in different classes.
+
+    The texts of a key outside its largest class are dealt into blocks, and each of these
+    is compared with every other block of the key. The largest class is not compared with
+    itself, so a text beside a large class costs one comparison per text of the class.
+    """
+    placed = banded.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    placed = stored(placed, "near-placed")
+    # Up to three texts have all met in the first step.
+    mixed = (
+        placed.groupBy("key", "class").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        .where("n > 3 and most < n")
+        .select("key", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK_TEXTS).alias("blocks"),
+                F.ceil(F.col("most") / BLOCK_TEXTS).alias("main_blocks"))
+    )
+    inside = F.col("class") == F.col("main")
+    spread = F.xxhash64("id", "key")
+    dealt = (
+        placed.join(stored(mixed, "near-mixed"), "key")
+        .withColumn("block", F.when(inside, F.col("blocks") + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, "blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(inside, 0).otherwise(F.col("main_blocks")))))
+        .where("block <> other")
+        .select("id", "class", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("job"))
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, own = (rows.column(c).to_numpy() for c in ("id", "class"))
+        roots = ids
+        if (own != own[0]).any():
+            near = weights.similarities(rows.column("text").to_pylist()) >= similarity
+            near &= own[:, None] != own[None, :]
+            while True:
+                lower = np.minimum(np.where(near, roots[None, :], roots[:, None]).min(axis=1), roots)
+                if (lower == roots).all():
+                    break
+                roots = lower
+        some = roots != ids
+        return pa.table({"a": ids[some], "b": roots[some]})
+
+    both = dealt.join(texts.hint("merge"), "id").select("job", "id", "class", "text")
+    return stored(both.groupBy("job").applyInArrow(compare, "a long, b long"), "near-late-links")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -241,8 +325,8 @@ def near_duplicates(
 
     Classes are connected over links. Texts with the same words are linked; other texts
     are linked when they agree in a band and their weighted Jaccard similarity is at least
-    ``similarity``. In each band a text is compared with the texts of smallest and largest
-    id that share its key, so a group of any size costs two comparisons per text.
+    ``similarity``. Every two texts of a band are compared unless they are in one class
+    already.
 
     Texts without words, null texts and rows without an id have no duplicates. Rows that
     repeat an id count as one document. The id must be an integer.
@@ -286,4 +370,8 @@ def near_duplicates(
     both = pairs.join(texts.hint("merge"), "id").join(others.hint("merge"), "center")
     near = both.select("id", "center", compare("text", "other").alias("alike")).where(F.col("alike") >= similarity)
     links = copies.union(near.select("id", "center")).toDF("a", "b")
-    return components(links).toDF(id_column, "class_id")
+    classes = components(links)
+    late = _links_between_classes(banded, classes, texts, weights, similarity)
+    if not late.isEmpty():
+        classes = components(classes.toDF("a", "b").union(late))
+    return classes.toDF(id_column, "class_id")
