@@ -122,6 +122,14 @@ def test_components_join_chains_stars_and_rings(spark):
     assert got == want
 
 
+def test_components_keep_neighbours_in_rows_of_their_own(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(components, "stored", lambda df, kind, store=components.stored: kinds.extend(df.dtypes) or store(df, kind))
+    links = spark.createDataFrame([(n, 1000) for n in range(50)], "a long, b long")
+    assert {r.component for r in components.components(links).collect()} == {0}
+    assert kinds and not any(kind.startswith("array") for _, kind in kinds)
+
+
 def test_lines_go_by_their_share_of_a_site(spark):
     pages = [(n, f"menu\nstory {n}\n\n menu ", "a", None, "k", "h", "big") for n in range(40)]
     pages += [(100 + n, "menu\nother", "a", None, "k", "h", "small") for n in range(3)]

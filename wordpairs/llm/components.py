@@ -13,19 +13,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Ids without a link do not occur in the result. Each round hangs every id's smaller
     neighbours under the smallest of them, then lets each id skip to its parent's parent,
-    so long chains shrink by half or more. Links are stored between rounds. Ids that many
-    others point to are only ever joined to, never gathered.
+    so long chains shrink by half or more. Links are stored between rounds. The neighbours of
+    an id stay rows of their own, so an id may have any number of them.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")).distinct(),
         "component-links",
     )
     while True:
-        below = edges.groupBy("x").agg(F.collect_set("y").alias("ys")).withColumn("parent", F.array_min("ys"))
-        below = stored(below, "component-parents")
+        below = stored(edges.groupBy("x").agg(F.min("y").alias("parent")), "component-parents")
         parents = below.select(F.col("x").alias("y"), F.col("parent").alias("above"))
         hung = below.select("x", F.col("parent").alias("y")).union(
-            below.select(F.explode("ys").alias("x"), F.col("parent").alias("y")).where("x <> y")
+            edges.join(below, "x").where("y <> parent").select(F.col("y").alias("x"), F.col("parent").alias("y"))
         )
         edges = stored(
             hung.join(parents, "y", "left")
