@@ -142,6 +142,14 @@ def test_lines_go_by_their_share_of_a_site(spark):
     assert lines.drop_boilerplate(docs.limit(0), "source", "text").count() == 0
 
 
+def test_lines_of_copied_documents_stay(spark):
+    body = "\n".join(made_text(n, 50) for n in range(6))
+    texts = {n: made_text(100 + n) for n in range(60)}
+    texts |= {100 + n: body for n in range(20)} | {200 + n: f"{body} copy{n}" for n in range(20)}
+    docs = table(spark, [(n, f"menu\n{text}") for n, text in texts.items()])
+    assert {r.doc_id: r.text for r in lines.drop_boilerplate(docs, "source", "text").collect()} == texts
+
+
 def test_page_text_leaves_out_markup(spark):
     html = "<html><head><title>t</title><style>p{}</style></head><body><p>One <b>bold</b></p>\n<div>Two</div><script>x</script>"
     frame = spark.createDataFrame([(html,), (None,), ("",)], "html string")

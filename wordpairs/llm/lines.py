@@ -2,7 +2,8 @@
 
 A line is boilerplate on a site when it stands on more than a given share of the site's
 pages. Menus, notices and footers so go where they belong to the frame of a site, while
-the same words on another site stay.
+the same words on another site stay. Copies and near copies of a page count as one page, so
+a document does not become boilerplate by being copied often.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordpairs.llm.neardup import near_duplicates
+from wordpairs.llm.stored import stored
+
 # Share of a site's pages above which a line is boilerplate, and the fewest pages that can
 # show it: on a site of one or two pages every line is on a large share of them.
 MAX_SHARE = 0.05
@@ -40,14 +44,22 @@ def boilerplate_lines(
 ) -> DataFrame:
     """(site, drop): for each site the keys of its boilerplate lines.
 
-    A site has at most (mean lines per page / ``max_share``) of them, whatever its size.
+    Pages that are copies or near copies of each other count once, for their lines and for
+    the site. A site has at most (mean lines per page / ``max_share``) boilerplate lines,
+    whatever its size.
     """
-    written = F.filter(text_lines(text), lambda line: F.trim(line) != "")
-    seen = pages.select(
-        site.alias("site"), F.explode(F.array_distinct(F.transform(written, line_key))).alias("line")
-    ).where("site is not null")
-    common = seen.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = pages.select(site.alias("site")).groupBy("site").agg(F.count("*").alias("total"))
+    written = stored(
+        pages.select(site.alias("site"), text.alias("text"), F.xxhash64(text).alias("page"))
+        .where("site is not null").dropDuplicates(["site", "page"]),
+        "site-pages",
+    )
+    texts = stored(written.select("page", "text").dropDuplicates(["page"]), "site-texts")
+    classes = near_duplicates(texts, id_column="page")
+    differing = written.join(classes, "page", "left").withColumn("page", F.coalesce("class_id", "page"))
+    filled = F.filter(text_lines(F.col("text")), lambda line: F.trim(line) != "")
+    seen = differing.select("site", "page", F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
+    common = seen.groupBy("site", "line").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages)
+    totals = differing.groupBy("site").agg(F.count_distinct("page").alias("total"))
     return (
         common.join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
         .groupBy("site").agg(F.collect_list("line").alias("drop"))
@@ -62,7 +74,7 @@ def drop_boilerplate(
 
     All columns and rows stay; a page of nothing but boilerplate becomes an empty text.
     Blank lines stay. Null texts stay null, and pages without a site
-    are left as they are. Repeated rows count as separate pages.
+    are left as they are. Pages with equal or nearly equal texts count as one page.
     """
     drops = boilerplate_lines(pages, pages[site_column], pages[text_column], max_share, min_pages)
     taken = {c.lower() for c in pages.columns}
