@@ -133,14 +133,67 @@ def test_sequence_files_read_back_whole(spark):
     assert sorted(r.line for r in read_text_lines(spark, [text_folder], "eng").collect()) == sorted(lines)
 
 
+def _write_file(spark, path: str, data: bytes) -> str:
+    fs, hpath = stage_io._fs_path(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(data))
+    out.close()
+    return path
+
+
+def test_count_files_of_both_kinds_in_one_folder(spark):
+    from wordpairs.sources.text_files import read_count_files
+
+    # Lines made up for the test: only a line feed ends a line, and a byte order mark, a
+    # carriage return and a word that looks like a SequenceFile's first bytes all stay.
+    folder = new_work_dir(spark, "test-mixed")
+    spark.sparkContext.parallelize([(1, "tea\t1995\t80"), (2, "two\nlines\t1990\t1")], 1).saveAsSequenceFile(
+        f"{folder}/counts"
+    )
+    _write_file(spark, f"{folder}/marked.txt", "\ufeffthe\t1990\t5\r\nof\t1990\t6\n".encode())
+    _write_file(spark, f"{folder}/again.txt", "\ufeffthe\t1991\t7".encode())
+    _write_file(spark, f"{folder}/plain.txt", "SEQ\t1990\t3\n\na\rb\t1990\t4\n".encode())
+    _write_file(spark, f"{folder}/empty.txt", b"")
+    got = read_count_files(spark, folder, "eng").collect()
+    assert sorted(r.line for r in got) == sorted(
+        ["tea\t1995\t80", "two\nlines\t1990\t1", "\ufeffthe\t1990\t5\r", "of\t1990\t6", "\ufeffthe\t1991\t7",
+         "SEQ\t1990\t3", "", "a\rb\t1990\t4"]
+    )
+    assert {r.corpus for r in got} == {"eng"}
+    with pytest.raises(FileNotFoundError):
+        read_count_files(spark, f"{folder}/absent", "eng")
+
+
+def test_stop_files_end_lines_at_all_three_endings(spark):
+    from wordpairs.operators.stopwords import load_stopwords
+    from wordpairs.sources.text_files import read_stop_files
+
+    folder = new_work_dir(spark, "test-stop")
+    files = [
+        _write_file(spark, f"{folder}/a.txt", "\ufeffאל\r\n the \r\n\r\n\u00a0no\tx\rof".encode()),
+        _write_file(spark, f"{folder}/b.txt", b"the\nand\n"),
+        _write_file(spark, f"{folder}/c.txt", b""),
+    ]
+    words = [r.word for r in load_stopwords(read_stop_files(spark, files)).collect()]
+    assert sorted(words) == sorted(["\ufeffאל", "the", "", "\u00a0no\tx", "of", "and"])
+    assert sorted(r.line for r in read_stop_files(spark, files[1:]).collect()) == ["and", "the"]
+    with pytest.raises(FileNotFoundError):
+        read_stop_files(spark, [*files, f"{folder}/absent.txt"])
+
+
 def test_staged_run_from_raw_files_equals_run_from_tables(spark):
     tables, root = data_dir("sf0.001"), new_work_dir(spark, "test-raw")
-    inputs = staged.Inputs(f"{root}/words", f"{root}/pairs", f"{root}/stop", raw_files=True)
+    stops = [r.line for r in stop_lines(spark, tables).collect()]
+    stop_file = _write_file(spark, f"{root}/stop.txt", "\n".join(stops).encode())
+    inputs = staged.Inputs(f"{root}/words", f"{root}/pairs", (stop_file,), raw_files=True)
     for folder, lines in ((inputs.word_lines, word_lines), (inputs.pair_lines, pair_lines)):
-        english = lines(spark, tables).where("corpus = 'eng'").select("line")
-        english.rdd.map(lambda r: (2**31, r.line)).saveAsSequenceFile(f"{folder}/eng")
-    stop_lines(spark, tables).select("line").write.text(inputs.stop_lines)
+        english = lines(spark, tables).where("corpus = 'eng'")
+        in_text = F.col("file_name").endswith(".txt")
+        english.where(~in_text).rdd.map(lambda r: (2**31, r.line)).saveAsSequenceFile(f"{folder}/eng/sequence")
+        english.where(in_text).select("line").write.text(f"{folder}/eng/text")
     _, report = staged.run_stages(spark, inputs, f"{root}/runs", ["eng"])
     expected = jobs.collocations_top100(spark, tables).where("corpus = 'eng'")
     columns = ["corpus", "decade", "rank", "w1", "w2", "llr"]
     assert sorted(map(tuple, report.collect()), key=repr) == sorted(map(tuple, expected.select(columns).collect()), key=repr)
+    with pytest.raises(FileNotFoundError):
+        staged.run_stages(spark, staged.Inputs(inputs.word_lines, f"{root}/absent", (stop_file,), True), root, ["eng"])

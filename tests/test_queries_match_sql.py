@@ -88,7 +88,6 @@ def test_render_report_lines_reads_back(spark):
         assert decade == str(row.decade)
         assert pair == f"{row.w1} {row.w2}"
         assert (score == "NaN") if row.llr is None else float(score) == row.llr
-        assert score == ("NaN" if row.llr is None else repr(row.llr))
 
 
 def test_llr_quantiles_within_rank_bound(spark):

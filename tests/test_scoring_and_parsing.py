@@ -163,3 +163,14 @@ def test_stop_lists_are_trimmed_and_merged(spark):
 def test_strip_control_keeps_inner_characters(spark):
     df = spark.createDataFrame([("\x00\x1f a b \x7f",), ("x  ",)], "s string")
     assert [r.s for r in df.select(strip_control(F.col("s")).alias("s")).collect()] == ["a b \x7f", "x  "]
+
+
+def test_scores_are_written_plainly_only_in_the_middle_range(spark):
+    from wordpairs.functions.text import double_text
+
+    texts = {
+        -75.0: "-75.0", 0.0: "0.0", -379975776.0162: "-3.799757760162E8", -1e-05: "-1.0E-5", 0.001: "0.001",
+        -1e7: "-1.0E7", -9999999.5: "-9999999.5", None: "NaN",
+    }
+    rows = spark.createDataFrame([(v,) for v in texts], "v double").select("v", double_text(F.col("v")).alias("t"))
+    assert {r.v: r.t for r in rows.collect()} == texts

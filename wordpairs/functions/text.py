@@ -62,3 +62,11 @@ def space_words(ngram: Column) -> Column:
 def decade_of(year: Column) -> Column:
     """Year minus its remainder by 10, the remainder taking the sign of the year."""
     return (year - year % 10).cast("int")
+
+
+def double_text(number: Column) -> Column:
+    """A text form that reads back as the very same double; ``NaN`` for NULL.
+
+    Magnitudes below 0.001 and from 10,000,000 are written with an exponent.
+    """
+    return F.coalesce(number.cast("string"), F.lit("NaN"))

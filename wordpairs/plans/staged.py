@@ -39,7 +39,7 @@ from wordpairs.sources.stage_io import (
 )
 from wordpairs.session import pin
 from wordpairs.sources.tables import read_gram_lines, read_stop_lines
-from wordpairs.sources.text_files import read_sequence_lines, read_stop_files
+from wordpairs.sources.text_files import read_count_files, read_stop_files
 
 STAGES = ("totals", "pairs_c1", "scored", "report")
 
@@ -48,15 +48,19 @@ STAGES = ("totals", "pairs_c1", "scored", "report")
 class Inputs:
     """Paths of the landed tables a run reads, or of the raw files as they are shipped.
 
-    With ``raw_files``, the two count paths hold one folder of SequenceFiles for each
-    corpus, named like it, and the stop path holds plain stop-list files.
+    With ``raw_files``, the two count paths hold one folder for each corpus, named like it,
+    of SequenceFiles and text files, and ``stop_lines`` names the plain stop-list files.
     """
 
     word_lines: str
     pair_lines: str
-    stop_lines: str
+    stop_lines: str | tuple[str, ...]
     raw_files: bool = False
 
+    @property
+    def stop_paths(self) -> tuple[str, ...]:
+        return (self.stop_lines,) if isinstance(self.stop_lines, str) else tuple(self.stop_lines)
+
 
 def _require(spark: SparkSession, *paths: str) -> None:
     for path in paths:
@@ -66,13 +70,14 @@ def _require(spark: SparkSession, *paths: str) -> None:
 
 def _corpus_lines(spark: SparkSession, inputs: Inputs, path: str, corpus: str) -> DataFrame:
     if inputs.raw_files:
-        return read_sequence_lines(spark, [f"{path.rstrip('/')}/{corpus}"], corpus)
+        return read_count_files(spark, f"{path.rstrip('/')}/{corpus}", corpus)
     return read_gram_lines(spark, path).where(F.col("corpus") == F.lit(corpus))
 
 
 def _stopwords(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    read = read_stop_files if inputs.raw_files else read_stop_lines
-    return stop_side(load_stopwords(read(spark, inputs.stop_lines)))
+    if inputs.raw_files:
+        return stop_side(load_stopwords(read_stop_files(spark, inputs.stop_paths)))
+    return stop_side(load_stopwords(read_stop_lines(spark, *inputs.stop_paths)))
 
 
 def _word_counts(spark: SparkSession, inputs: Inputs, corpus: str, stop: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def stage_decade_totals(spark: SparkSession, inputs: Inputs, corpus: str, out: s
 
 def stage_join_c1(spark: SparkSession, inputs: Inputs, corpus: str, out: str) -> str:
     """Stage 2: non-stop pair counts with the first word's count, as text."""
-    _require(spark, inputs.word_lines, inputs.pair_lines, inputs.stop_lines)
+    _require(spark, inputs.word_lines, inputs.pair_lines, *inputs.stop_paths)
     stop = _stopwords(spark, inputs)
     bigrams = parse_bigram_lines(_corpus_lines(spark, inputs, inputs.pair_lines, corpus))
     pairs = pin(decade_pair_counts(drop_stop_bigrams(bigrams, stop)))
@@ -111,7 +116,7 @@ def stage_score(
     out: str,
 ) -> str:
     """Stage 3: the second word's count and N joined to the stage 2 pairs, scored."""
-    _require(spark, totals_path, pairs_c1_path, inputs.word_lines, inputs.stop_lines)
+    _require(spark, totals_path, pairs_c1_path, inputs.word_lines, *inputs.stop_paths)
     tag = F.lit(corpus).alias("corpus")
     totals = read_stage(spark, totals_path, "totals").select(tag, "*")
     pairs_c1 = read_stage(spark, pairs_c1_path, "pairs_c1").select(tag, "*")
@@ -185,7 +190,7 @@ def run_stages(
     spark: SparkSession, inputs: Inputs, runs_root: str, corpora: list[str], k: int = 100
 ) -> tuple[str, DataFrame]:
     """A full staged run in a new folder; returns the folder and the report read back."""
-    _require(spark, inputs.word_lines, inputs.pair_lines, inputs.stop_lines)
+    _require(spark, inputs.word_lines, inputs.pair_lines, *inputs.stop_paths)
     run_dir = new_run_dir(spark, runs_root)
     _complete_all(spark, inputs, run_dir, corpora, k)
     return run_dir, read_run_report(spark, run_dir, corpora)

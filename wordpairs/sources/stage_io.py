@@ -16,8 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpairs.functions.fmt import shortest_double_text, stage_double_text
-from wordpairs.functions.text import strict_int, strict_long
+from wordpairs.functions.text import double_text, strict_int, strict_long
 from wordpairs.schemas import PAIRS_C1_STAGE, SCORED_STAGE, TOTALS_STAGE
 
 STAGE_LAYOUTS = {"totals": TOTALS_STAGE, "pairs_c1": PAIRS_C1_STAGE, "scored": SCORED_STAGE}
@@ -116,6 +115,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file at or under ``path``, but for those named like Spark's own markers.
+
+    A missing path raises FileNotFoundError.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input path not found: {path}")
+    fs, hpath = _fs_path(spark, path)
+    found, listed = [], fs.listFiles(hpath, True)
+    while listed.hasNext():
+        file = listed.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return sorted(found)
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 # ---------------------------------------------------------------- stage tables
 
 
@@ -125,7 +150,7 @@ DECIMAL_OR_NAN = r"^(?:NaN|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?
 
 def _field_text(name: str, kind: str) -> Column:
     if kind == "double":
-        return stage_double_text(F.col(name))
+        return double_text(F.col(name))
     return F.col(name).cast("string")
 
 
@@ -197,7 +222,7 @@ def report_lines(report: DataFrame) -> DataFrame:
         F.lit(" "),
         F.col("w2"),
         F.lit("\t"),
-        shortest_double_text(F.col("llr")),
+        double_text(F.col("llr")),
     )
     return report.withColumn("text", text)
 
