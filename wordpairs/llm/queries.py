@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.llm import (
-    bpe, fingerprints, licenses, lines, neardup, packing, pii, quality, substrings, vectors,
+    bpe, fingerprints, licenses, lines, neardup, packing, phrases, pii, quality, substrings, vectors,
 )
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -134,3 +134,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = map(count, pii.KINDS)
     return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("found").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest set phrases of two to five words in each language."""
+    docs = _table(spark, tables_dir, "documents")
+    found = phrases.collocations(phrases.frequent_phrases(docs, F.col("text"), F.col("lang")))
+    return found.withColumn("rank", F.col("rank").cast("long"))
