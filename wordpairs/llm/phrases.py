@@ -15,7 +15,8 @@ phrases that share a bit make the tasks count more, never less.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,12 +135,15 @@ def count_stretch(
             yield size, [b" ".join(words[i : i + size]).decode() for i in place.tolist()], hashes[place], counts
 
 
-def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None, max_words: int) -> DataFrame:
-    """Exact counts over all ``texts`` of the phrases that ``count_stretch`` names."""
-    sent = texts.sparkSession.sparkContext.broadcast((table, before))
+def _count(
+    texts: DataFrame, table: np.ndarray, before: np.ndarray | None, min_count: int, max_words: int
+) -> DataFrame:
+    """Exact counts over all ``texts`` of the phrases that ``count_stretch`` names, if frequent."""
+    # The tables hold few bits while a corpus is small, so they travel compressed.
+    sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in (table, before)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, earlier = sent.value
+        now, earlier = (np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value)
         for part in portions(batches, 4000):
             for lang in pc.unique(part["lang"]).to_pylist():
                 mine = part["text"].filter(pc.equal(part["lang"], lang)).to_pylist()
@@ -154,7 +158,10 @@ def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None, max_w
                             names=["lang", "size", "phrase", "hash", "n"],
                         )
 
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase", "hash").agg(F.sum("n").alias("n"))
+    sums = texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase", "hash").agg(F.sum("n").alias("n"))
+    frequent = stored(sums.where(F.col("n") >= min_count), "phrase-counts")
+    sent.destroy()
+    return frequent
 
 
 def _marked(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
@@ -175,7 +182,7 @@ def _mine(texts: DataFrame, min_count: int, table: np.ndarray, max_words: int) -
     """All frequent phrases of ``texts`` with their counts, and the table that holds them."""
     found, before = None, None
     while True:
-        counted = stored(_count(texts, table, before, max_words).where(F.col("n") >= min_count), "phrase-counts")
+        counted = _count(texts, table, before, min_count, max_words)
         found = counted if found is None else found.union(counted)
         marked = _marked(counted.where(F.col("size").between(1, max_words - 1)), table)
         if np.array_equal(marked, table):
