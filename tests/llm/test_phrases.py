@@ -80,13 +80,20 @@ def test_collocations_match_plain_version(spark, made):
         assert got == plain_collocations(made_rows(), 6, top)
 
 
+def test_phrases_of_one_hash_stay_apart():
+    stretch = phrases.Stretch(b"a b c\na b a b", "en")
+    alike = np.zeros(len(stretch.words), np.uint64)
+    found, counts = stretch.distinct(np.arange(6), 2, alike)
+    sums = Counter()
+    for phrase, count in zip(found, counts.tolist()):
+        sums[phrase] += count
+    assert sums == {"a b": 3, "b c": 1, "c a": 1, "b a": 1}
+
+
 def test_a_full_table_of_bits_only_adds_work(made):
-    texts = made.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    full = np.full(8, 255, np.uint8)
-    found, table_after = phrases._mine(texts, 6, full, 5)
+    few = phrases.frequent_phrases(made, F.col("text"), F.col("lang"), 6, table_bits=64)
     want = {(l, " ".join(p)): a for l, f in plain_counts(made_rows()).items() for p, a in f.items() if a >= 6}
-    assert {(r.lang, r.phrase): r.n for r in found.collect()} == want
-    assert (table_after == 255).all()
+    assert {(r.lang, r.phrase): r.n for r in few.collect()} == want
 
 
 def test_scores_beyond_64_bits(spark):

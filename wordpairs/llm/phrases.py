@@ -5,18 +5,20 @@ frequent too, so longer phrases need counting only where their parts are frequen
 of the texts is mined first and proposes phrases. One pass over all texts then counts these
 and their negative border: every phrase that occurs and whose two longest parts were
 proposed. If a phrase of the border turns out frequent, the sample has missed it, and the
-phrases that extend it are counted in a further pass, until nothing is left to extend. The
-counts are exact, whatever the sample holds; it only decides how many passes are needed.
+phrases that extend it are counted in a further pass, until nothing is left to extend.
+Whatever the sample holds, the result is the same; it only decides how many passes it takes.
 
-Proposed phrases reach the tasks as a table of bits of fixed size, one for each hash. Two
-phrases that share a bit make the tasks count more, never less.
+Most of the border is rare, so these passes count hashes, which are small. A last pass counts
+the phrases behind the frequent hashes word by word, so two phrases of one hash stay apart.
+Phrases reach the tasks as a table of bits of fixed size, one for each hash. Two phrases that
+share a bit make the tasks count more, never less.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ SAMPLE_SHARE = 0.25
 # Bits of the table of proposed phrases: 16 MB, whatever the corpus.
 TABLE_BITS = 1 << 27
 # Longest stretch of text that a task works on at a time, in bytes.
-STRETCH_BYTES = 8_000_000
+STRETCH_BYTES = 3_000_000
 
 UNKNOWN_LANGUAGE = "und"
 _PIECE_END = b"\n"
@@ -46,8 +48,6 @@ _FOLD = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + _PIECE_END * 9 + b" "
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# size 0 stands for all words of a language.
-COUNTS = "lang string, size int, phrase string, hash long, n long"
 
 
 class _Numbers(dict):
@@ -75,90 +75,100 @@ def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _runs(at: np.ndarray, size: int, hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place and the count of each distinct phrase among those that start at ``at``.
-
-    Phrases are sorted by hash; where the words differ under one hash, a new run starts, so
-    a phrase may come in several runs but no run mixes phrases.
-    """
-    order = at[np.argsort(hashes[at])]
-    starts = np.ones(len(order), bool)
-    starts[1:] = hashes[order[1:]] != hashes[order[:-1]]
-    for k in range(size):
-        words = numbers[order + k]
-        starts[1:] |= words[1:] != words[:-1]
-    first = np.flatnonzero(starts)
-    return order[first], np.diff(np.append(first, len(order)))
-
-
-def count_stretch(
-    data: bytes, lang: str, table: np.ndarray, before: np.ndarray | None, max_words: int = MAX_WORDS
-) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray]]:
-    """(size, phrases, hashes, counts) of the phrases to count in folded text.
+class Stretch:
+    """The words of some folded text, with the hash of every run of words."""
+
+    def __init__(self, data: bytes, lang: str):
+        self.words = data.split()
+        seen = _Numbers()
+        self.numbers = np.fromiter(map(seen.__getitem__, self.words), np.int64, len(self.words))
+        seed = xxhash.xxh3_64_intdigest(lang.encode())
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in seen), np.uint64, len(seen))
+        self.word_hashes = hashes[self.numbers]
+        raw = np.frombuffer(data, np.uint8)
+        ends = raw == _PIECE_END[0]
+        gaps = ends | (raw == 32)
+        starts = ~gaps
+        starts[1:] &= gaps[:-1]
+        self.piece = np.cumsum(ends, dtype=np.int32)[starts]
+
+    def runs(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, hashes, inside): for each place, the run of ``size`` words that starts there.
+
+        ``inside`` is false where the run crosses the end of a piece.
+        """
+        hashes = self.word_hashes
+        for size in range(1, min(max_words, len(self.words)) + 1):
+            if size > 1:
+                hashes = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * _MIX + self.word_hashes[size - 1 :]
+            yield size, hashes, self.piece[: len(hashes)] == self.piece[size - 1 :]
+
+    def distinct(self, at: np.ndarray, size: int, hashes: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The phrases of ``size`` words that start at ``at``, and how often each does.
+
+        Phrases are sorted by hash; where the words differ under one hash, a new row starts,
+        so a phrase may come in several rows but no row mixes phrases.
+        """
+        order = at[np.argsort(hashes[at])]
+        starts = np.ones(len(order), bool)
+        starts[1:] = hashes[order[1:]] != hashes[order[:-1]]
+        for k in range(size):
+            words = self.numbers[order + k]
+            starts[1:] |= words[1:] != words[:-1]
+        first = np.flatnonzero(starts)
+        phrases = [b" ".join(self.words[i : i + size]).decode() for i in order[first].tolist()]
+        return phrases, np.diff(np.append(first, len(order)))
+
+
+def count_hashes(
+    stretch: Stretch, table: np.ndarray, before: np.ndarray | None, max_words: int
+) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """(longest, hashes, counts) of the proposed phrases and their border.
 
     A phrase of several words counts when its parts without the last and without the first
     word are in ``table``, but not when both were in the table ``before`` already. Single
-    words count when there is no ``before``.
+    words count when there is no ``before``. Phrases of ``max_words`` words come apart from
+    the others, as nothing extends them.
     """
-    words = data.split()
-    if not words:
-        return
-    seen = _Numbers()
-    numbers = np.fromiter(map(seen.__getitem__, words), np.int64, len(words))
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    word_hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in seen), np.uint64, len(seen))[numbers]
-    raw = np.frombuffer(data, np.uint8)
-    ends = raw == _PIECE_END[0]
-    gaps = ends | (raw == 32)
-    is_start = ~gaps
-    is_start[1:] &= gaps[:-1]
-    piece = np.cumsum(ends)[is_start]
-
-    if before is None:
-        yield 0, [""], np.zeros(1, np.uint64), np.array([len(words)])
-        place, counts = _runs(np.arange(len(words)), 1, word_hashes, numbers)
-        yield 1, [words[i].decode() for i in place.tolist()], word_hashes[place], counts
-    hashes = word_hashes
-    for size in range(2, max_words + 1):
-        if len(words) < size:
-            return
-        known = _in_table(hashes, table)
-        wanted = known[:-1] & known[1:]
-        if before is not None:
-            counted = _in_table(hashes, before)
-            wanted &= ~(counted[:-1] & counted[1:])
-        wanted &= piece[: 1 - size] == piece[size - 1 :]
-        hashes = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * _MIX + word_hashes[size - 1 :]
-        at = np.flatnonzero(wanted)
-        if len(at):
-            place, counts = _runs(at, size, hashes, numbers)
-            yield size, [b" ".join(words[i : i + size]).decode() for i in place.tolist()], hashes[place], counts
-
-
-def _count(
-    texts: DataFrame, table: np.ndarray, before: np.ndarray | None, min_count: int, max_words: int
+    shorter, parts = [], None
+    for size, hashes, inside in stretch.runs(max_words):
+        if parts is None:
+            wanted = inside & (before is None)
+        else:
+            known = _in_table(parts, table)
+            wanted = inside & known[:-1] & known[1:]
+            if before is not None:
+                counted = _in_table(parts, before)
+                wanted &= ~(counted[:-1] & counted[1:])
+        if size == max_words:
+            yield True, *np.unique(hashes[wanted], return_counts=True)
+        else:
+            shorter.append(hashes[wanted])
+        parts = hashes
+    if shorter:
+        yield False, *np.unique(np.concatenate(shorter), return_counts=True)
+
+
+def _over_stretches(
+    texts: DataFrame, tables: list[np.ndarray | None], work: Callable, schema: str, min_count: int
 ) -> DataFrame:
-    """Exact counts over all ``texts`` of the phrases that ``count_stretch`` names, if frequent."""
-    # The tables hold few bits while a corpus is small, so they travel compressed.
-    sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in (table, before)])
+    """What ``work(stretch, lang, *tables)`` counts in all texts, where ``min_count`` is reached.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, earlier = (np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value)
-        for part in portions(batches, 4000):
+    Rows that are equal in all columns but ``n`` add up. The tables hold few bits while a
+    corpus is small, so they travel compressed.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in tables])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here = [np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value]
+        for part in portions(batches):
             for lang in pc.unique(part["lang"]).to_pylist():
                 mine = part["text"].filter(pc.equal(part["lang"], lang)).to_pylist()
-                folded = "\n".join(mine).encode().translate(_FOLD)
-                for data in _stretches(folded):
-                    for size, phrases, hashes, counts in count_stretch(data, lang, now, earlier, max_words):
-                        yield pa.record_batch(
-                            [
-                                pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases)),
-                                pa.array(phrases, pa.string()), pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64()),
-                            ],
-                            names=["lang", "size", "phrase", "hash", "n"],
-                        )
-
-    sums = texts.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase", "hash").agg(F.sum("n").alias("n"))
+                for data in _stretches("\n".join(mine).encode().translate(_FOLD)):
+                    yield from work(Stretch(data, lang), lang, *here)
+
+    counted = texts.mapInArrow(run, schema)
+    sums = counted.groupBy(*[c for c in counted.columns if c != "n"]).agg(F.sum("n").alias("n"))
     frequent = stored(sums.where(F.col("n") >= min_count), "phrase-counts")
     sent.destroy()
     return frequent
@@ -178,15 +188,24 @@ def _marked(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
     return marked
 
 
-def _mine(texts: DataFrame, min_count: int, table: np.ndarray, max_words: int) -> tuple[DataFrame, np.ndarray]:
-    """All frequent phrases of ``texts`` with their counts, and the table that holds them."""
-    found, before = None, None
+def _frequent_hashes(
+    texts: DataFrame, min_count: int, table: np.ndarray, max_words: int
+) -> tuple[list[DataFrame], np.ndarray]:
+    """The hashes of all frequent phrases, by pass, and the table of those that can be extended."""
+
+    def work(stretch, lang, now, earlier):
+        for longest, hashes, counts in count_hashes(stretch, now, earlier, max_words):
+            flags = pa.repeat(pa.scalar(longest), len(hashes))
+            yield pa.record_batch([flags, pa.array(hashes.view(np.int64)), pa.array(counts)], names=["longest", "hash", "n"])
+
+    passes, before = [], None
     while True:
-        counted = _count(texts, table, before, min_count, max_words)
-        found = counted if found is None else found.union(counted)
-        marked = _marked(counted.where(F.col("size").between(1, max_words - 1)), table)
+        passes.append(
+            _over_stretches(texts, [table, before], work, "longest boolean, hash long, n long", min_count)
+        )
+        marked = _marked(passes[-1].where("not longest"), table)
         if np.array_equal(marked, table):
-            return found, table
+            return passes, table
         before, table = table, marked
 
 
@@ -214,9 +233,23 @@ def frequent_phrases(
     expected = sample_share * min_count
     enough = max(1, math.floor(expected - 3 * math.sqrt(expected)))
     empty = np.zeros(table_bits // 8, np.uint8)
-    _, proposed = _mine(texts.sample(False, sample_share, seed=1), enough, empty, max_words)
-    found, _ = _mine(texts, min_count, proposed, max_words)
-    return found.select("lang", "size", "phrase", "n")
+    _, proposed = _frequent_hashes(texts.sample(False, sample_share, seed=1), enough, empty, max_words)
+    passes, _ = _frequent_hashes(texts, min_count, proposed, max_words)
+    frequent = empty
+    for hashes in passes:
+        frequent = _marked(hashes, frequent)
+
+    def work(stretch, lang, table):
+        sizes = [(0, [""], np.array([len(stretch.words)]))]
+        for size, hashes, inside in stretch.runs(max_words):
+            sizes.append((size, *stretch.distinct(np.flatnonzero(inside & _in_table(hashes, table)), size, hashes)))
+        for size, phrases, counts in sizes:
+            same = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases))]
+            yield pa.record_batch(
+                [*same, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "n"]
+            )
+
+    return _over_stretches(texts, [frequent], work, "lang string, size int, phrase string, n long", min_count)
 
 
 def _wide(count: Column) -> Column:
