@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.llm import (
-    bpe, fingerprints, licenses, lines, neardup, packing, phrases, pii, quality, substrings, vectors,
+    bpe, fingerprints, licenses, lines, neardup, packing, phrases, pii, quality, substrings, vectors, whitening,
 )
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -141,3 +141,9 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = phrases.collocations(phrases.frequent_phrases(docs, F.col("text"), F.col("lang")))
     return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in its first 16 whitened components."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
