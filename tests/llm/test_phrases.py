@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,20 @@ def test_scores_beyond_64_bits(spark):
     assert [r.score for r in found] == [1000 * 2 * 40_000 // 21]
 
 
+def test_merging_keeps_sums():
+    def batch(names, counts):
+        return pa.record_batch([pa.array(names), pa.array(counts)], names=["phrase", "n"])
+
+    batches = [batch(["a", "b"], [1, 2]), batch(["b", "c"], [3, 4]), batch([], []).cast(batch(["a"], [1]).schema)] * 5
+    for most in (1, 4, 100):
+        sums = Counter()
+        for part in phrases._merged(iter(batches), most):
+            for row in part.to_pylist():
+                sums[row["phrase"]] += row["n"]
+        assert sums == {"a": 5, "b": 25, "c": 20}
+    assert len(list(phrases._merged(iter(batches)))) == 1
+
+
 def test_long_texts_are_cut_between_pieces():
     data = b"a b c\nd e\n" * 50 + b"x " * 40
     parts = list(phrases._stretches(data, 32))

@@ -4,9 +4,9 @@ A phrase is a run of words inside one piece of a text. Every part of a frequent
 frequent too, so longer phrases need counting only where their parts are frequent. A sample
 of the texts is mined first and proposes phrases. One pass over all texts then counts these
 and their negative border: every phrase that occurs and whose two longest parts were
-proposed. If a phrase of the border turns out frequent, the sample has missed it, and the
-phrases that extend it are counted in a further pass, until nothing is left to extend.
-Whatever the sample holds, the result is the same; it only decides how many passes it takes.
+proposed. If a phrase of the border turns out frequent, the sample has missed it, and a
+further pass counts all that may extend it, at every length at once, so nothing is left open.
+Whatever the sample holds, the result is the same; it only decides whether that pass runs.
 
 Most of the border is rare, so these passes count hashes, which are small. A last pass counts
 the phrases behind the frequent hashes word by word, so two phrases of one hash stay apart.
@@ -121,51 +121,74 @@ class Stretch:
 
 
 def count_hashes(
-    stretch: Stretch, table: np.ndarray, before: np.ndarray | None, max_words: int
-) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-    """(longest, hashes, counts) of the proposed phrases and their border.
+    stretch: Stretch, table: np.ndarray, before: np.ndarray | None, max_words: int, ahead: bool
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(size, hashes, counts) of the proposed phrases and their border.
 
     A phrase of several words counts when its parts without the last and without the first
     word are in ``table``, but not when both were in the table ``before`` already. Single
-    words count when there is no ``before``. Phrases of ``max_words`` words come apart from
-    the others, as nothing extends them.
+    words count when there is no ``before``. With ``ahead``, a part that is counted only now
+    is taken for frequent as well.
     """
-    shorter, parts = [], None
+    possible = counted = None
     for size, hashes, inside in stretch.runs(max_words):
-        if parts is None:
+        if size == 1:
             wanted = inside & (before is None)
         else:
-            known = _in_table(parts, table)
-            wanted = inside & known[:-1] & known[1:]
+            wanted = inside & possible[:-1] & possible[1:]
             if before is not None:
-                counted = _in_table(parts, before)
                 wanted &= ~(counted[:-1] & counted[1:])
-        if size == max_words:
-            yield True, *np.unique(hashes[wanted], return_counts=True)
-        else:
-            shorter.append(hashes[wanted])
-        parts = hashes
-    if shorter:
-        yield False, *np.unique(np.concatenate(shorter), return_counts=True)
+        yield size, *np.unique(hashes[wanted], return_counts=True)
+        possible = _in_table(hashes, table)
+        if ahead:
+            possible |= wanted
+        if before is not None:
+            counted = _in_table(hashes, before)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The same sums of ``n`` in fewer rows; about ``most`` rows are held at a time."""
+    held, rows = [], 0
+
+    def merge() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        keys = [name for name in table.column_names if name != "n"]
+        summed = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return summed.rename_columns([*keys, "n"]).select(table.column_names).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > most:
+            held = merge()
+            rows = sum(part.num_rows for part in held)
+            if rows > most // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from merge()
 
 
 def _over_stretches(
     texts: DataFrame, tables: list[np.ndarray | None], work: Callable, schema: str, min_count: int
 ) -> DataFrame:
-    """What ``work(stretch, lang, *tables)`` counts in all texts, where ``min_count`` is reached.
+    """What ``work(stretches, *tables)`` counts in all texts, where ``min_count`` is reached.
 
-    Rows that are equal in all columns but ``n`` add up. The tables hold few bits while a
-    corpus is small, so they travel compressed.
+    ``stretches`` are pairs of a language and a Stretch. Rows that are equal in all columns
+    but ``n`` add up. The tables hold few bits while a corpus is small, so they travel
+    compressed.
     """
     sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in tables])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = [np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value]
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Stretch]]:
         for part in portions(batches):
             for lang in pc.unique(part["lang"]).to_pylist():
                 mine = part["text"].filter(pc.equal(part["lang"], lang)).to_pylist()
                 for data in _stretches("\n".join(mine).encode().translate(_FOLD)):
-                    yield from work(Stretch(data, lang), lang, *here)
+                    yield lang, Stretch(data, lang)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(stretches(batches), *(np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value))
 
     counted = texts.mapInArrow(run, schema)
     sums = counted.groupBy(*[c for c in counted.columns if c != "n"]).agg(F.sum("n").alias("n"))
@@ -189,24 +212,28 @@ def _marked(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
 
 
 def _frequent_hashes(
-    texts: DataFrame, min_count: int, table: np.ndarray, max_words: int
-) -> tuple[list[DataFrame], np.ndarray]:
-    """The hashes of all frequent phrases, by pass, and the table of those that can be extended."""
-
-    def work(stretch, lang, now, earlier):
-        for longest, hashes, counts in count_hashes(stretch, now, earlier, max_words):
-            flags = pa.repeat(pa.scalar(longest), len(hashes))
-            yield pa.record_batch([flags, pa.array(hashes.view(np.int64)), pa.array(counts)], names=["longest", "hash", "n"])
-
-    passes, before = [], None
-    while True:
-        passes.append(
-            _over_stretches(texts, [table, before], work, "longest boolean, hash long, n long", min_count)
-        )
-        marked = _marked(passes[-1].where("not longest"), table)
+    texts: DataFrame, min_count: int, max_words: int, table: np.ndarray, before: np.ndarray | None, ahead: bool = False
+) -> DataFrame:
+    """(size, hash, n) of the phrases that ``count_hashes`` names, where frequent."""
+
+    def work(stretches, now, earlier):
+        for _, stretch in stretches:
+            for size, hashes, counts in count_hashes(stretch, now, earlier, max_words, ahead):
+                sizes = pa.repeat(pa.scalar(size, pa.int32()), len(hashes))
+                yield pa.record_batch([sizes, pa.array(hashes.view(np.int64)), pa.array(counts)], names=["size", "hash", "n"])
+
+    return _over_stretches(texts, [table, before], work, "size int, hash long, n long", min_count)
+
+
+def _proposed(sample: DataFrame, min_count: int, max_words: int, empty: np.ndarray) -> np.ndarray:
+    """The table of the phrases that are frequent in a sample, found length by length."""
+    table, before = empty, None
+    for _ in range(max_words):
+        marked = _marked(_frequent_hashes(sample, min_count, max_words, table, before), table)
         if np.array_equal(marked, table):
-            return passes, table
+            break
         before, table = table, marked
+    return table
 
 
 def frequent_phrases(
@@ -233,21 +260,29 @@ def frequent_phrases(
     expected = sample_share * min_count
     enough = max(1, math.floor(expected - 3 * math.sqrt(expected)))
     empty = np.zeros(table_bits // 8, np.uint8)
-    _, proposed = _frequent_hashes(texts.sample(False, sample_share, seed=1), enough, empty, max_words)
-    passes, _ = _frequent_hashes(texts, min_count, proposed, max_words)
+    # Phrases of the greatest length are never extended, so the sample need not propose any.
+    proposed = _proposed(texts.sample(False, sample_share, seed=1), enough, max_words - 1, empty)
+    passes = [_frequent_hashes(texts, min_count, max_words, proposed, None)]
+    extended = _marked(passes[0].where(F.col("size") < max_words), proposed)
+    if not np.array_equal(extended, proposed):
+        passes.append(_frequent_hashes(texts, min_count, max_words, extended, proposed, ahead=True))
     frequent = empty
     for hashes in passes:
         frequent = _marked(hashes, frequent)
 
-    def work(stretch, lang, table):
-        sizes = [(0, [""], np.array([len(stretch.words)]))]
-        for size, hashes, inside in stretch.runs(max_words):
-            sizes.append((size, *stretch.distinct(np.flatnonzero(inside & _in_table(hashes, table)), size, hashes)))
-        for size, phrases, counts in sizes:
-            same = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases))]
-            yield pa.record_batch(
-                [*same, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "n"]
-            )
+    def runs(stretches, table):
+        for lang, stretch in stretches:
+            sizes = [(0, [""], np.array([len(stretch.words)]))]
+            for size, hashes, inside in stretch.runs(max_words):
+                sizes.append((size, *stretch.distinct(np.flatnonzero(inside & _in_table(hashes, table)), size, hashes)))
+            for size, phrases, counts in sizes:
+                same = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases))]
+                yield pa.record_batch(
+                    [*same, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "n"]
+                )
+
+    def work(stretches, table):
+        return _merged(runs(stretches, table))
 
     return _over_stretches(texts, [frequent], work, "lang string, size int, phrase string, n long", min_count)
 
