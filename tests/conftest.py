@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from wordpairs.session import build_session
 
-TABLES = ("gram1_lines", "gram2_lines", "stop_lines")
+TABLES = ("gram1_lines", "gram2_lines", "stop_lines", "documents")
 
 
 def data_dir(scale: str) -> str:

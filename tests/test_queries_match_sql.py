@@ -50,6 +50,12 @@ CASES = [
     (jobs.collocation_trends, sql.COLLOCATION_TRENDS_SQL),
     (jobs.new_collocations_by_decade, sql.NEW_COLLOCATIONS_BY_DECADE_SQL),
     (jobs.persistent_collocations, sql.PERSISTENT_COLLOCATIONS_SQL),
+    (jobs.word_company_change, sql.WORD_COMPANY_CHANGE_SQL),
+    (jobs.decade_keywords, sql.DECADE_KEYWORDS_SQL),
+    (jobs.pair_lifespans, sql.PAIR_LIFESPANS_SQL),
+    (jobs.late_file_errata, sql.LATE_FILE_ERRATA_SQL),
+    (jobs.collocations_from_documents, sql.COLLOCATIONS_FROM_DOCUMENTS_SQL),
+    (jobs.collocation_concordance, sql.COLLOCATION_CONCORDANCE_SQL),
     (jobs.word_partners_top, sql.word_partners_top_sql(jobs.PARTNER_WORD)),
     (jobs.ingest_ngrams_to_parquet, sql.TYPED_NGRAMS_SQL),
     (jobs.collocations_from_typed_tables, sql.COLLOCATIONS_TOP100_SQL),

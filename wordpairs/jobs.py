@@ -9,10 +9,12 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpairs.operators import audit, history, ranking, scoring, words
+from wordpairs.operators import audit, company, history, ranking, running_text, scoring, words
 from wordpairs.operators.counts import (
     decade_pair_counts as _pair_counts,
     assign_decades as _assign_decades,
@@ -41,7 +43,7 @@ from wordpairs.operators.stopwords import (
     load_stopwords as _load_stopwords,
     stop_side,
 )
-from wordpairs.plans import ingest, staged
+from wordpairs.plans import errata, ingest, staged
 from wordpairs.plans.collocations import CountTables, count_tables, scored_from_counts
 from wordpairs.session import new_work_dir, pin
 from wordpairs.sources import stage_io
@@ -57,6 +59,8 @@ from wordpairs.sources.tables import (
 )
 
 PARTNER_WORD = "The"
+# When the report that late files may change was published, in UTC.
+PUBLISHED_AT = datetime.datetime(2026, 2, 25)
 
 
 class Corpus:
@@ -309,6 +313,45 @@ def word_partners_top(spark: SparkSession, tables_dir: str, word: str = PARTNER_
     return history.word_partners_top(Corpus(spark, tables_dir).scored(pinned=True), word, k)
 
 
+def pair_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Corpus(spark, tables_dir)
+    return history.pair_lifespans(_drop_stop_bigrams(c.bigrams, stop_side(c.stopwords)), _yearly_totals(c.unigrams))
+
+
+def word_company_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, how alike its neighbours are to those of the decade before."""
+    return company.company_change(Corpus(spark, tables_dir).scored())
+
+
+def late_file_errata(
+    spark: SparkSession, tables_dir: str, published_at: datetime.datetime = PUBLISHED_AT
+) -> DataFrame:
+    """Every place of the report as published that files landed since then have changed."""
+    c = Corpus(spark, tables_dir)
+    return errata.late_file_errata(c.word_lines, c.pair_lines, c.stopwords, published_at)
+
+
+# ------------------------------------------------------------------ running texts
+
+
+def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "documents"))
+
+
+def collocations_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 strongest pairs of each language in running texts, counted here."""
+    counts = running_text.text_counts(_texts(spark, tables_dir), Corpus(spark, tables_dir).stopwords)
+    report = ranking.top_pairs(scored_from_counts(counts), 100)
+    lang = running_text.language_of(F.col("corpus")).alias("lang")
+    return report.select(lang, "rank", "w1", "w2", "c12", "c1", "c2", "n", "llr")
+
+
+def collocation_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where one of these pairs stands, with five words on either side."""
+    report = pin(collocations_from_documents(spark, tables_dir).select("lang", "rank", "w1", "w2"))
+    return running_text.places(_texts(spark, tables_dir), report)
+
+
 # ------------------------------------------------------------------ words and checks
 
 
@@ -324,6 +367,12 @@ def top_words_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.top_words(word_counts, totals, 100)
 
 
+def decade_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 words of each decade that stand out against the corpus as a whole."""
+    word_counts, totals = _word_tables(spark, tables_dir)
+    return words.decade_keywords(word_counts, totals, 100)
+
+
 def word_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     word_counts, totals = _word_tables(spark, tables_dir)
     return words.word_relative_frequency(word_counts, totals)

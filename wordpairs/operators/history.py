@@ -133,3 +133,46 @@ def persistent_collocations(report: DataFrame, min_decades: int = 3) -> DataFram
         )
         .where(F.col("decades") >= min_decades)
     )
+
+
+def _ratio_key(part: Column, whole: Column) -> Column:
+    """Orders fractions of positive 64-bit integers exactly: 54 digits after the point.
+
+    Two different fractions of this kind differ within their first 38 digits.
+    """
+    def wide(value: Column) -> Column:
+        return value.cast("decimal(19,0)")
+
+    digits, rest = [F.call_function("div", part, whole)], part % whole
+    for _ in range(3):
+        shifted = wide(rest) * F.lit(10**18).cast("decimal(19,0)")
+        digits.append(F.call_function("div", shifted, wide(whole)))
+        rest = shifted % wide(whole)
+    return F.struct(*[d.alias(f"d{i}") for i, d in enumerate(digits)])
+
+
+def pair_lifespans(bigrams: DataFrame, yearly_totals: DataFrame) -> DataFrame:
+    """When each ordered pair first and last occurs, and in which year it was most in use.
+
+    A pair occurs in the years where its counts add up to more than 0. The peak is the year
+    of its largest share of all words, the earliest of equal ones; years without a positive
+    total cannot be the peak. Shares are compared exactly, inside one aggregate per pair.
+    """
+    yearly = (
+        bigrams.groupBy("corpus", "w1", "w2", "year").agg(F.sum("match_count").alias("count")).where("count > 0")
+    )
+    side = broadcast_if_small(yearly_totals.where("n > 0").select(F.col("corpus").alias("_tc"), F.col("year").alias("_ty"), "n"))
+    counted = yearly.join(side, (F.col("corpus") == F.col("_tc")) & (F.col("year") == F.col("_ty")), "left")
+    share = F.struct(_ratio_key(F.col("count"), F.col("n")).alias("key"), (-F.col("year")).alias("back"), "count", "n")
+    spans = counted.groupBy("corpus", "w1", "w2").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("year").alias("years"),
+        F.sum("count").alias("c"),
+        F.max(F.when(F.col("n").isNotNull(), share)).alias("_peak"),
+    )
+    return spans.select(
+        "corpus", "w1", "w2", "first_year", "last_year", "years", "c",
+        (-F.col("_peak.back")).alias("peak_year"),
+        (F.lit(1000000) * F.col("_peak.count").cast("double") / F.col("_peak.n")).alias("peak_per_million"),
+    )

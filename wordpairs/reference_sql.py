@@ -389,3 +389,141 @@ def top_pairs_sql(k: int) -> str:
     return BASE_CTES + f"""
 SELECT corpus, decade, rank, w1, w2, c12, c1, c2, n, llr FROM ranked WHERE rank <= {int(k)}
 """
+
+
+def llr_sql(c12: str, c1: str, c2: str, n: str) -> str:
+    """The score as one SQL expression, NULL where the counts make it undefined."""
+    def ratio(a: str, b: str) -> str:
+        return f"(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0))"
+
+    def fit(k: str, m: str, x: str) -> str:
+        return f"(CASE WHEN {x} IN (0, 1) THEN 0 ELSE CAST({k} AS DOUBLE) * ln({x}) + CAST({m} - ({k}) AS DOUBLE) * ln(1 - {x}) END)"
+
+    p, p1, p2 = ratio(c2, n), ratio(c12, c1), ratio(f"({c2} - {c12})", f"({n} - {c1})")
+    rest = (f"({c2} - {c12})", f"({n} - {c1})")
+    return (
+        f"CASE WHEN {p} BETWEEN 0 AND 1 AND {p1} BETWEEN 0 AND 1 AND {p2} BETWEEN 0 AND 1 "
+        f"THEN {fit(c12, c1, p)} + {fit(*rest, p)} - {fit(c12, c1, p1)} - {fit(*rest, p2)} END"
+    )
+
+
+WORD_COMPANY_CHANGE_SQL = BASE_CTES + """
+, pairs AS (
+    SELECT corpus, decade, w1, w2, -llr AS weight FROM scored
+    WHERE CAST(c12 AS HUGEINT) * n > CAST(c1 AS HUGEINT) * c2 AND round(llr, 6) < 0
+),
+company AS (
+    SELECT corpus, decade, w1 AS word, w2 AS other, 'right' AS side, weight FROM pairs
+    UNION ALL
+    SELECT corpus, decade, w2 AS word, w1 AS other, 'left' AS side, weight FROM pairs
+),
+sizes AS (
+    SELECT corpus, decade, word, count(*) AS many, sqrt(sum(weight * weight)) AS length
+    FROM company GROUP BY corpus, decade, word
+),
+shared AS (
+    SELECT a.corpus, a.decade, a.word, count(*) AS shared, sum(a.weight * b.weight) AS dot
+    FROM company a JOIN company b
+      ON a.corpus = b.corpus AND a.decade = b.decade + 10 AND a.word = b.word AND a.other = b.other AND a.side = b.side
+    GROUP BY a.corpus, a.decade, a.word
+)
+SELECT a.corpus, a.decade, a.word, a.many AS neighbours, b.many AS previous, coalesce(s.shared, 0) AS shared,
+       coalesce(s.dot / a.length / b.length, 0.0) AS similarity
+FROM sizes a JOIN sizes b ON a.corpus = b.corpus AND a.decade = b.decade + 10 AND a.word = b.word
+LEFT JOIN shared s ON a.corpus = s.corpus AND a.decade = s.decade AND a.word = s.word
+"""
+
+DECADE_KEYWORDS_SQL = BASE_CTES + f"""
+, whole AS (SELECT corpus, word, CAST(sum(c) AS BIGINT) AS c_all FROM word_counts GROUP BY corpus, word),
+all_words AS (SELECT corpus, CAST(sum(n) AS BIGINT) AS n_all FROM totals GROUP BY corpus),
+judged AS (
+    SELECT w.corpus, w.decade, w.word, w.c, a.c_all, t.n, b.n_all,
+           round({llr_sql("w.c", "t.n", "a.c_all", "b.n_all")}, 6) + 0.0 AS llr
+    FROM word_counts w JOIN whole a USING (corpus, word) JOIN totals t USING (corpus, decade) JOIN all_words b USING (corpus)
+    WHERE CAST(w.c AS HUGEINT) * b.n_all > CAST(a.c_all AS HUGEINT) * t.n
+),
+placed AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY llr, word) AS INTEGER) AS rank
+    FROM judged WHERE llr IS NOT NULL
+)
+SELECT corpus, decade, rank, word, c, c_all, n, n_all, llr FROM placed WHERE rank <= 100
+"""
+
+PAIR_LIFESPANS_SQL = BASE_CTES + """
+, yearly AS (
+    SELECT corpus, w1, w2, year, CAST(sum(match_count) AS BIGINT) AS count
+    FROM bigrams_kept GROUP BY corpus, w1, w2, year HAVING sum(match_count) > 0
+),
+years AS (SELECT corpus, year, CAST(sum(match_count) AS BIGINT) AS n FROM unigrams GROUP BY corpus, year HAVING sum(match_count) > 0),
+shares AS (
+    SELECT y.*, t.n, row_number() OVER (
+        PARTITION BY y.corpus, w1, w2 ORDER BY t.n IS NULL, CAST(count AS DOUBLE) / t.n DESC, y.year) AS place
+    FROM yearly y LEFT JOIN years t ON t.corpus = y.corpus AND t.year = y.year
+)
+SELECT corpus, w1, w2, min(year) AS first_year, max(year) AS last_year, count(*) AS years, CAST(sum(count) AS BIGINT) AS c,
+       max(year) FILTER (WHERE place = 1 AND n IS NOT NULL) AS peak_year,
+       max(1000000 * CAST(count AS DOUBLE) / n) FILTER (WHERE place = 1) AS peak_per_million
+FROM shares GROUP BY corpus, w1, w2
+"""
+
+# The tokens of every document with the one after each, and the report over them.
+_TEXT_CTES = rf"""
+WITH
+stopwords AS (
+    SELECT DISTINCT regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS word FROM stop_lines
+),
+texts AS (
+    SELECT doc_id, lang, list_filter(regexp_split_to_array(text, '[ \t\r\n]+'), lambda t: t <> '') AS t FROM documents
+),
+placed AS (
+    SELECT doc_id, lang, t, unnest(range(1, len(t) + 1)) AS position FROM texts
+),
+followed AS (
+    SELECT doc_id, lang, t, position, t[position] AS w1, t[position + 1] AS w2 FROM placed
+),
+words AS (SELECT lang, w1 AS word, count(*) AS c FROM followed GROUP BY lang, w1),
+all_words AS (SELECT lang, count(*) AS n FROM followed GROUP BY lang),
+pairs AS (
+    SELECT lang, w1, w2, count(*) AS c12 FROM followed
+    WHERE w2 IS NOT NULL AND w1 NOT IN (FROM stopwords) AND w2 NOT IN (FROM stopwords) GROUP BY lang, w1, w2
+),
+judged AS (
+    SELECT p.lang, p.w1, p.w2, p.c12, a.c AS c1, b.c AS c2, n.n, {llr_sql("p.c12", "a.c", "b.c", "n.n")} AS llr
+    FROM pairs p
+    JOIN words a ON a.lang IS NOT DISTINCT FROM p.lang AND a.word = p.w1
+    JOIN words b ON b.lang IS NOT DISTINCT FROM p.lang AND b.word = p.w2
+    JOIN all_words n ON n.lang IS NOT DISTINCT FROM p.lang
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY lang ORDER BY llr IS NULL, coalesce(round(llr, 6) + 0.0, 0.0), w1, w2) AS INTEGER) AS rank
+    FROM judged
+)
+"""
+
+COLLOCATIONS_FROM_DOCUMENTS_SQL = _TEXT_CTES + """
+SELECT lang, rank, w1, w2, c12, c1, c2, n, llr FROM ranked WHERE rank <= 100
+"""
+
+COLLOCATION_CONCORDANCE_SQL = _TEXT_CTES + """
+SELECT r.lang, r.rank, r.w1, r.w2, f.doc_id, CAST(f.position AS INTEGER) AS position,
+       array_to_string(f.t[greatest(1, f.position - 5) : f.position - 1], ' ') AS before,
+       array_to_string(f.t[f.position + 2 : f.position + 6], ' ') AS after
+FROM followed f JOIN ranked r ON r.lang IS NOT DISTINCT FROM f.lang AND r.w1 = f.w1 AND r.w2 = f.w2
+WHERE r.rank <= 100
+"""
+
+# Both versions of the report: the base statement runs once over the lines known at the time
+# of publication and once over all lines.
+LATE_FILE_ERRATA_SQL = f"""
+WITH current_report AS ({BASE_CTES} SELECT * FROM report),
+published_report AS (
+    {BASE_CTES.replace("FROM gram1_lines", "FROM gram1_lines WHERE landed_at < TIMESTAMPTZ '2026-02-25 00:00:00+00'")
+     .replace("FROM gram2_lines", "FROM gram2_lines WHERE landed_at < TIMESTAMPTZ '2026-02-25 00:00:00+00'")}
+    SELECT * FROM report
+)
+SELECT corpus, decade, w1, w2, o.rank AS old_rank, c.rank AS new_rank,
+       CASE WHEN o.rank IS NULL THEN 'entered' WHEN c.rank IS NULL THEN 'left' ELSE 'moved' END AS change
+FROM published_report o FULL JOIN current_report c USING (corpus, decade, w1, w2)
+WHERE o.rank IS DISTINCT FROM c.rank
+"""
