@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.llm.neardup import near_duplicates
+from wordpairs.llm.neardup import outline_classes
 from wordpairs.llm.stored import stored
+from wordpairs.operators.joins import skew_safe_lookup
 
 # Share of a site's pages above which a line is boilerplate, and the fewest pages that can
 # show it: on a site of one or two pages every line is on a large share of them.
@@ -48,20 +49,23 @@ def boilerplate_lines(
     the site. A site has at most (mean lines per page / ``max_share``) boilerplate lines,
     whatever its size.
     """
-    written = stored(
-        pages.select(site.alias("site"), text.alias("text"), F.xxhash64(text).alias("page"))
-        .where("site is not null").dropDuplicates(["site", "page"]),
-        "site-pages",
+    filled = F.filter(text_lines(text), lambda line: F.trim(line) != "")
+    keys = F.array_distinct(F.transform(filled, line_key))
+    pages = pages.where(site.isNotNull())
+    classes = outline_classes(pages.select(F.xxhash64(text).alias("id"), text.alias("text")))
+    written = pages.select(site.alias("site"), F.xxhash64(text).alias("page"), keys.alias("lines"))
+    differing = (
+        written.join(classes.toDF("page", "class_id"), "page", "left")
+        .select("site", F.coalesce("class_id", "page").alias("page"), "lines")
     )
-    texts = stored(written.select("page", "text").dropDuplicates(["page"]), "site-texts")
-    classes = near_duplicates(texts, id_column="page")
-    differing = written.join(classes, "page", "left").withColumn("page", F.coalesce("class_id", "page"))
-    filled = F.filter(text_lines(F.col("text")), lambda line: F.trim(line) != "")
-    seen = differing.select("site", "page", F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
-    common = seen.groupBy("site", "line").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = differing.groupBy("site").agg(F.count_distinct("page").alias("total"))
+    # The key 0 stands for the page itself, so one sum gives the lines and the totals.
+    seen = differing.select("site", "page", F.explode(F.concat("lines", F.array(F.lit(0).cast("long")))).alias("line"))
+    counts = stored(
+        seen.distinct().groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages), "site-lines"
+    )
+    totals = counts.where("line = 0").select("site", F.col("pages").alias("total"))
     return (
-        common.join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
+        counts.where("line <> 0").join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
         .groupBy("site").agg(F.collect_list("line").alias("drop"))
     )
 
@@ -78,9 +82,15 @@ def drop_boilerplate(
     """
     drops = boilerplate_lines(pages, pages[site_column], pages[text_column], max_share, min_pages)
     taken = {c.lower() for c in pages.columns}
-    site, drop = (next(n for n in (f"{base}{'_' * i}" for i in range(len(taken) + 1)) if n not in taken)
-                  for base in ("boilerplate_site", "boilerplate_lines"))
-    joined = pages.join(drops.toDF(site, drop), F.col(site_column) == F.col(site), "left")
+    key, site, drop = (next(n for n in (f"{base}{'_' * i}" for i in range(len(taken) + 1)) if n not in taken)
+                       for base in ("page_site", "boilerplate_site", "boilerplate_lines"))
+    # Pages without a site match nothing, so they are spread by their text.
+    lone = F.concat(F.lit("\0"), F.xxhash64(F.col(text_column)).cast("string"))
+    placed = pages.withColumn(key, F.coalesce(F.col(site_column).cast("string"), lone))
+    joined = skew_safe_lookup(
+        placed, drops.select(F.col("site").cast("string").alias(site), F.col("drop").alias(drop)),
+        [key], [site], [text_column], how="left",
+    )
     kept = F.filter(text_lines(F.col(text_column)), lambda line: ~F.array_contains(F.col(drop), line_key(line)))
     cleaned = F.when(F.col(drop).isNull() | F.col(text_column).isNull(), F.col(text_column)).otherwise(
         F.array_join(kept, "\n")

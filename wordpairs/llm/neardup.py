@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wordpairs.llm.batches import portions
 from wordpairs.llm.components import components
 from wordpairs.llm.stored import stored
-from wordpairs.llm.substrings import text_words, window_hashes
+from wordpairs.llm.substrings import run_hasher, text_words, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -65,13 +65,32 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(hashes, return_counts=True)
 
 
-def outline(hashes: np.ndarray) -> np.ndarray:
-    """The smallest hash of each of 128 equal ranges; an empty range takes the next one's.
+def outlines_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(words, outlines) of texts that all have words, given as lists of them.
 
-    Two sets agree at a place with a probability equal to their Jaccard similarity.
+    ``words`` holds one hash of all words of each text. An outline is the smallest shingle
+    hash of each of 128 equal ranges; an empty range takes the next one's. Two texts agree at
+    a place with a probability equal to the Jaccard similarity of their shingles. All texts
+    are worked on as one run of words, in which shingles across two texts are passed over.
     """
-    edges = np.arange(1 << OUTLINE_BITS, dtype=np.uint64) << np.uint64(64 - OUTLINE_BITS)
-    return hashes[np.searchsorted(hashes, edges) % len(hashes)]
+    sizes = np.array([len(words) for words in texts])
+    ends = np.cumsum(sizes)
+    hash_of = run_hasher([word for words in texts for word in words])
+    whole = hash_of(ends - sizes, ends)
+    # A text of fewer than five words is one shingle.
+    many = np.maximum(sizes - SHINGLE_WORDS + 1, 1)
+    rows = np.repeat(np.arange(len(texts)), many)
+    starts = np.arange(len(rows)) + np.repeat(ends - sizes - np.cumsum(many) + many, many)
+    hashes = hash_of(starts, np.minimum(starts + SHINGLE_WORDS, ends[rows]))
+    ranges = 1 << OUTLINE_BITS
+    least = np.full(len(texts) * ranges, np.iinfo(np.uint64).max)
+    np.minimum.at(least, (rows << OUTLINE_BITS) + (hashes >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), hashes)
+    least = least.reshape(-1, ranges)
+    # The place of the next filled range, in a circle.
+    places = np.where(least != np.iinfo(np.uint64).max, np.arange(ranges), 2 * ranges)
+    twice = np.concatenate([places, places + ranges], axis=1)
+    following = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :ranges] % ranges
+    return whole, np.take_along_axis(least, following, axis=1)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -201,14 +220,14 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def band_keys(samples: np.ndarray) -> list[int]:
-    """One key per band of draws."""
-    samples = samples.reshape(BANDS, DRAWS)
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    """One key per band of draws; the last axis of ``samples`` holds all draws of a set."""
+    samples = samples.reshape(*samples.shape[:-1], BANDS, DRAWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX
-    for column in samples.T:
-        keys = (keys ^ column) * _MIX
-        keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64).tolist()
+    for draw in range(DRAWS):
+        keys = (keys ^ samples[..., draw]) * _MIX
+        keys = keys ^ keys >> np.uint64(31)
+    return keys.view(np.int64)
 
 
 def _centers(keys: DataFrame) -> DataFrame:
@@ -231,31 +250,43 @@ def _star_pairs(banded: DataFrame) -> DataFrame:
 
 def _outlines(source: DataFrame) -> DataFrame:
     """(id, words, bands, outline) of every text with words; ``words`` is a hash of them all."""
-    names = ["id", "words", "bands", "outline"]
+    schema = "id long, words long, bands array<long>, outline binary"
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
         for batch in portions(batches):
-            rows = []
-            for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                words = text_words(text)
-                if words:
-                    whole = int(window_hashes(words, len(words)).view(np.int64)[0])
-                    places = outline(shingles(text)[0])
-                    # Draws of a band lie apart, as neighbours in a short text are often equal.
-                    bands = band_keys(places[: 4 * BANDS * DRAWS : 4].reshape(DRAWS, BANDS).T)
-                    rows.append((number, whole, bands, places.astype("<u2").tobytes()))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    return stored(source.mapInArrow(draw, "id long, words long, bands array<long>, outline binary"), "near-outlines")
-
+            split = [text_words(text) for text in batch.column("text").to_pylist()]
+            rows = [i for i, words in enumerate(split) if words]
+            if not rows:
+                continue
+            whole, places = outlines_of([split[i] for i in rows])
+            # Draws of a band lie apart, as neighbours in a short text are often equal.
+            apart = places[:, : 4 * BANDS * DRAWS : 4].reshape(-1, DRAWS, BANDS).transpose(0, 2, 1)
+            bands = band_keys(apart.reshape(len(rows), -1))
+            offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").take(pa.array(rows)), pa.array(whole.view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1))),
+                    pa.array([row.tobytes() for row in places.astype("<u2")], pa.binary()),
+                ],
+                names=["id", "words", "bands", "outline"],
+            )
+
+    # An id that several rows repeat is one text.
+    return stored(source.mapInArrow(draw, schema).dropDuplicates(["id"]), "near-outlines")
+
+
+def _copies(outlines: DataFrame) -> DataFrame:
+    """(id, center) of every text with the same words as that of a smaller id."""
+    words = outlines.select("id", F.col("words").alias("key"))
+    return stored(
+        words.join(_centers(words), "key").where("id <> first").select("id", F.col("first").alias("center")),
+        "near-copies",
+    )
 
-def _repeats(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
-    """Ids of the texts whose group of copies and near copies holds a smaller id.
 
-    Near copies are judged by their outlines, in which all shingles weigh the same.
-    """
+def _outline_links(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links between texts whose outlines are alike; all shingles weigh the same there."""
 
     @F.arrow_udf("double")
     def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -267,7 +298,25 @@ def _repeats(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataF
     own = outlines.select("id", "outline")
     both = pairs.join(own, "id").join(own.toDF("center", "other"), "center")
     near = both.select("id", "center", agreement("outline", "other").alias("alike")).where(F.col("alike") >= similarity)
-    groups = components(near.select(F.col("id").alias("a"), F.col("center").alias("b")))
+    return near.select(F.col("id").alias("a"), F.col("center").alias("b"))
+
+
+def outline_classes(source: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, class_id): texts alike by their outlines alone, for counting texts once.
+
+    This takes one pass over the texts (columns id and text) and compares 256 bytes for each.
+    The similarity is an estimate, good to about 0.035, in which all shingles weigh the same;
+    ``near_duplicates`` decides by the texts themselves. Texts without a like are left out.
+    """
+    outlines = _outlines(source)
+    copies = _copies(outlines)
+    links = _outline_links(outlines, copies, similarity).union(copies.select("id", "center"))
+    return components(links).toDF("id", "class_id")
+
+
+def _repeats(outlines: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """Ids of the texts whose group of copies and near copies holds a smaller id."""
+    groups = components(_outline_links(outlines, copies, similarity))
     return stored(copies.select("id").union(groups.where("id <> component").select("id")).distinct(), "near-repeats")
 
 
@@ -335,11 +384,7 @@ def near_duplicates(
         "id is not null and text is not null"
     )
     outlines = _outlines(source)
-    words = outlines.select("id", F.col("words").alias("key"))
-    copies = stored(
-        words.join(_centers(words), "key").where("id <> first").select("id", F.col("first").alias("center")),
-        "near-copies",
-    )
+    copies = _copies(outlines)
     repeats = _repeats(outlines, copies, similarity)
     groups = outlines.join(repeats, "id", "left_anti").count()
     weights = Weights(document_frequencies(source.join(repeats, "id", "left_anti")), groups)
@@ -350,7 +395,7 @@ def near_duplicates(
             for number, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 hashes, weighted = weights.of(text)
                 if len(hashes):
-                    rows.append((number, band_keys(weighted_samples(hashes, weighted))))
+                    rows.append((number, band_keys(weighted_samples(hashes, weighted)).tolist()))
             columns = zip(*rows) if rows else [[]] * 2
             types = [pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "bands"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordpairs.llm import (
     bpe, fingerprints, licenses, lines, neardup, packing, phrases, pii, quality, substrings, vectors, whitening,
 )
+from wordpairs.llm.stored import stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -107,9 +108,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readable text of every page without the boilerplate lines of its host."""
-    pages = _table(spark, tables_dir, "pages").select(
+    # Markup is taken off once; the lines are then read from the stored texts.
+    pages = stored(_table(spark, tables_dir, "pages").select(
         "page_id", F.lower(F.expr("try_parse_url(url, 'HOST')")).alias("host"), lines.html_text(F.col("html")).alias("text")
-    )
+    ), "page-texts")
     cleaned = lines.drop_boilerplate(pages.withColumn("n_lines", F.size(lines.text_lines(F.col("text")))), "host", "text")
     return cleaned.select(
         "page_id", "host", "n_lines", F.size(lines.text_lines(F.col("text"))).alias("n_kept"), F.col("text").alias("kept_text")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,21 +59,30 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> np.ndarray:
-    """Polynomial hash of every window, in order: the sum of word hash times BASE**place.
+def run_hasher(words: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (starts, ends) that hashes runs of ``words``: the sum of hash times BASE**place.
 
-    Running sums of the whole text give each window by one subtraction, which is then
-    shifted so that equal windows have equal hashes wherever they start.
+    Running sums of all words give each run by one subtraction, which is then shifted so that
+    equal runs have equal hashes wherever they start.
     """
-    many = len(words) - size + 1
-    if many <= 0:
-        return np.empty(0, np.uint64)
     up, down = _powers(1 << max(12, len(words).bit_length()))
     values = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) * up[: len(words)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    hashes = (sums[size:] - sums[:-size]) * down[:many]
-    hashes ^= hashes >> np.uint64(32)
-    return hashes * np.uint64(BASE)
+
+    def hash_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = (sums[ends] - sums[starts]) * down[starts]
+        hashes ^= hashes >> np.uint64(32)
+        return hashes * np.uint64(BASE)
+
+    return hash_of
+
+
+def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> np.ndarray:
+    """Polynomial hash of every window of ``size`` words, in order."""
+    many = len(words) - size + 1
+    if many <= 0:
+        return np.empty(0, np.uint64)
+    return run_hasher(words)(np.arange(many), np.arange(size, size + many))
 
 
 def _planes(values: np.ndarray) -> bytes:
