@@ -240,7 +240,8 @@ def invalid_score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_pairs_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.rank_pairs_by_decade(Corpus(spark, tables_dir).scored())
+    """Every scored pair with its rank; the scores are stored, as finding the ranges reads them too."""
+    return ranking.rank_pairs_by_decade(Corpus(spark, tables_dir).scored(pinned=True))
 
 
 def collocations_top100(spark: SparkSession, tables_dir: str) -> DataFrame:
