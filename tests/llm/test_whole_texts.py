@@ -189,3 +189,11 @@ def test_quality_handles_odd_texts_and_missing_labels(spark):
     for some in (labels, labels.limit(0)):
         scores = docs.select(quality.quality_score(F.col("text"), quality.train(docs, some))).collect()
         assert len(scores) == len(odd_rows()) and all(0 <= s[0] <= 1 for s in scores)
+
+
+def test_personal_data_reads_long_words_whole():
+    long = "x" * 300
+    assert pii.word_shape(f"{long}7") == "a9"
+    assert pii.word_shape("-" * 250 + "1") != pii.word_shape("-" * 250)
+    assert pii._digits("." * 100 + "12345") == pii._digits("12345")
+    assert pii._digits("1" * 500) == pii._digits("1" * 30)

@@ -130,15 +130,15 @@ def word_runs(text: str) -> list[list[tuple[int, int]]]:
 
 def word_shape(word: str) -> str:
     """Letters become a, digits 9, and repeats collapse: "+1" is "+9", "mail7" is "a9"."""
-    core = word[:200].rstrip(".,;:!?*#$%&|\"'").lstrip("\"'")
+    core = word.rstrip(".,;:!?*#$%&|\"'").lstrip("\"'")
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", core))
     return "mixed" if "a9a9a" in shape or "9a9a9" in shape else shape
 
 
 def _digits(word: str) -> str:
     """How many digits a word has and, for long numbers, whether their checksum holds."""
-    digits = re.sub(r"[^0-9]", "", word[:64])
-    size = next(f"digits<{top}" for top in (1, 4, 5, 8, 10, 14, 20, 99) if len(digits) < top)
+    digits = re.sub(r"[^0-9]", "", word)
+    size = next((f"digits<{top}" for top in (1, 4, 5, 8, 10, 14, 20) if len(digits) < top), "digits<99")
     return f"{size} checked" if size == "digits<20" and passes_checksum(digits) else size
 
 
