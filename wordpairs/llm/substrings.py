@@ -59,8 +59,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def run_hasher(words: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function of (starts, ends) that hashes runs of ``words``: the sum of hash times BASE**place.
+def run_hasher(words: list[bytes]) -> Callable[..., np.ndarray]:
+    """A function of (starts, ends), index arrays or slices, that hashes runs of ``words``: the sum of hash times BASE**place.
 
     Running sums of all words give each run by one subtraction, which is then shifted so that
     equal runs have equal hashes wherever they start.
@@ -69,7 +69,7 @@ def run_hasher(words: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndar
     values = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) * up[: len(words)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
 
-    def hash_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hash_of(starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         hashes = (sums[ends] - sums[starts]) * down[starts]
         hashes ^= hashes >> np.uint64(32)
         return hashes * np.uint64(BASE)
@@ -82,7 +82,7 @@ def window_hashes(words: list[bytes], size: int = WINDOW_WORDS) -> np.ndarray:
     many = len(words) - size + 1
     if many <= 0:
         return np.empty(0, np.uint64)
-    return run_hasher(words)(np.arange(many), np.arange(size, size + many))
+    return run_hasher(words)(slice(0, many), slice(size, None))
 
 
 def _planes(values: np.ndarray) -> bytes:
