@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from wordpairs.operators import company, history, running_text, words
+from wordpairs.operators import company, dating, history, running_text, spellings, words
 from wordpairs.plans.collocations import scored_from_counts
 from wordpairs.plans.errata import late_file_errata
 from wordpairs.schemas import GRAM_LINES_SCHEMA
@@ -117,3 +117,40 @@ def test_every_place_of_a_pair_is_shown(spark):
         (None, 1, 1, 1, "", "a b"), (None, 1, 1, 2, "a", "b the"), (None, 2, 1, 3, "a a", "the a"), (None, 2, 1, 6, "b the", ""),
     }
     assert running_text.places(docs, report.where("false")).count() == 0
+
+
+def test_fragments_of_longer_phrases_are_discounted(spark):
+    texts = [(None, "hot tea pot the hot\ntea pot"), (None, "hot tea"), ("en", "hot tea"), (None, None), (None, " "), ("en", "a a a a")]
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    got = running_text.set_phrases(docs, spark.createDataFrame([("the",)], "word string")).collect()
+    assert {(r.lang, r.rank, r.phrase, r.c, r.longer, round(r.score, 6)) for r in got} == {
+        (None, 1, "hot tea pot", 2, 0, 3.169925), (None, 2, "hot tea", 3, 1, 1.0), (None, 3, "tea pot", 2, 1, 0.0),
+        ("en", 1, "a a a", 2, 0, 3.169925), ("en", 2, "a a", 3, 1, 1.0),
+    }
+
+
+def test_spellings_of_a_word_are_found_across_case_and_accents(spark):
+    counts = [
+        ("eng", "The", 6), ("eng", "OF", 5), ("eng", "the", 2), ("eng", "caf\u00e9", 3), ("eng", "cafe\u0301", 1), ("eng", "Cafe", 4),
+        ("eng", "tea", 9), ("eng", "Tea", 0), ("heb", "Tea", 1), ("heb", "\u05d0\u05b8", 1), ("heb", "\u05d0", 1), ("eng", "the", 2),
+    ]
+    rows = spark.createDataFrame(counts, "corpus string, word string, match_count long")
+    got = spellings.split_spellings(rows, spark.createDataFrame([("the",), ("of",)], "word string")).collect()
+    assert {(r.corpus, r.form, r.word, r.c, r.share, r.escapes) for r in got} == {
+        ("eng", "the", "The", 6, 0.6, True), ("eng", "the", "the", 4, 0.4, False), ("eng", "of", "OF", 5, 1.0, True),
+        ("eng", "cafe", "caf\u00e9", 3, 0.375, False), ("eng", "cafe", "cafe\u0301", 1, 0.125, False), ("eng", "cafe", "Cafe", 4, 0.5, False),
+        ("heb", "\u05d0", "\u05d0\u05b8", 1, 0.5, False), ("heb", "\u05d0", "\u05d0", 1, 0.5, False),
+    }
+
+
+def test_texts_are_dated_by_their_words(spark):
+    counts = [("eng", 1900, "horse", 9), ("eng", 1900, "the", 91), ("eng", 1990, "web", 9), ("eng", 1990, "the", 91)]
+    texts = [(1, "en", "the horse, the horse"), (2, "en", "the web"), (3, "en", "the"), (4, "de", "the"), (5, None, "the"), (6, "en", None), (7, "en", "?")]
+    got = dating.date_texts(
+        spark.createDataFrame(texts, "doc_id long, lang string, text string"),
+        spark.createDataFrame(counts, "corpus string, decade int, word string, c long"),
+    ).collect()
+    assert {(r.doc_id, r.decade, r.known_tokens) for r in got} == {
+        (1, 1900, 4), (2, 1990, 2), (3, 1900, 1), (4, None, 0), (5, None, 0), (6, None, 0), (7, None, 0)
+    }
+    assert {r.doc_id: r.score for r in got}[3] == pytest.approx(0.0)

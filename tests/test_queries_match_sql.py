@@ -56,6 +56,8 @@ CASES = [
     (jobs.late_file_errata, sql.LATE_FILE_ERRATA_SQL),
     (jobs.collocations_from_documents, sql.COLLOCATIONS_FROM_DOCUMENTS_SQL),
     (jobs.collocation_concordance, sql.COLLOCATION_CONCORDANCE_SQL),
+    (jobs.phrases_from_documents, sql.PHRASES_FROM_DOCUMENTS_SQL),
+    (jobs.date_documents, sql.DATE_DOCUMENTS_SQL),
     (jobs.word_partners_top, sql.word_partners_top_sql(jobs.PARTNER_WORD)),
     (jobs.ingest_ngrams_to_parquet, sql.TYPED_NGRAMS_SQL),
     (jobs.collocations_from_typed_tables, sql.COLLOCATIONS_TOP100_SQL),

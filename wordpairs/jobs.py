@@ -14,7 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpairs.operators import audit, company, history, ranking, running_text, scoring, words
+from wordpairs.operators import audit, company, dating, history, ranking, running_text, scoring, spellings, words
 from wordpairs.operators.counts import (
     decade_pair_counts as _pair_counts,
     assign_decades as _assign_decades,
@@ -353,9 +353,26 @@ def collocation_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_text.places(_texts(spark, tables_dir), report)
 
 
+def phrases_from_documents(spark: SparkSession, tables_dir: str, max_words: int = 5) -> DataFrame:
+    """The 100 strongest set phrases of each language in running texts."""
+    return running_text.set_phrases(_texts(spark, tables_dir), Corpus(spark, tables_dir).stopwords, max_words)
+
+
+def date_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decade in which each running text was most likely written."""
+    counted = _decade_word_counts(Corpus(spark, tables_dir).unigrams)
+    return dating.date_texts(_texts(spark, tables_dir), pin(counted))
+
+
 # ------------------------------------------------------------------ words and checks
 
 
+def split_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words counted under several spellings, and stop words that escape the lists that way."""
+    c = Corpus(spark, tables_dir)
+    return spellings.split_spellings(c.unigrams, stop_side(c.stopwords))
+
+
 def _word_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(word counts, totals) from one stored pass over the word rows."""
     c = Corpus(spark, tables_dir)

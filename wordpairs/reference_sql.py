@@ -527,3 +527,50 @@ SELECT corpus, decade, w1, w2, o.rank AS old_rank, c.rank AS new_rank,
 FROM published_report o FULL JOIN current_report c USING (corpus, decade, w1, w2)
 WHERE o.rank IS DISTINCT FROM c.rank
 """
+
+PHRASES_FROM_DOCUMENTS_SQL = _TEXT_CTES + """,
+free AS (
+    SELECT doc_id, lang, t, position, coalesce(min(position) FILTER (w1 IN (FROM stopwords)) OVER (
+        PARTITION BY doc_id ORDER BY position DESC), len(t) + 1) AS stop FROM followed
+),
+runs AS (SELECT lang, t[position : position + n - 1] AS run, n AS tokens FROM free, range(2, 6) AS s(n) WHERE position + n <= stop),
+repeated AS (
+    SELECT lang, array_to_string(run, ' ') AS phrase, CAST(tokens AS INTEGER) AS tokens, count(*) AS c
+    FROM runs GROUP BY lang, run, tokens HAVING count(*) > 1
+),
+judged_phrases AS (
+    SELECT s.lang, s.phrase, s.tokens, s.c, count(b.c) AS longer, log2(s.tokens) * (s.c - coalesce(avg(b.c), 0)) AS score
+    FROM repeated s LEFT JOIN (
+        SELECT DISTINCT b.lang, b.phrase AS whole, b.c, array_to_string(string_split(b.phrase, ' ')[i : i + n - 1], ' ') AS part
+        FROM repeated b, range(1, 5) AS p(i), range(2, 5) AS q(n) WHERE n < b.tokens AND i + n - 1 <= b.tokens
+    ) b ON b.lang IS NOT DISTINCT FROM s.lang AND b.part = s.phrase
+    GROUP BY s.lang, s.phrase, s.tokens, s.c
+)
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY round(score, 6) DESC, phrase) AS INTEGER) AS rank,
+       phrase, tokens, c, longer, score
+FROM judged_phrases QUALIFY rank <= 100
+"""
+
+DATE_DOCUMENTS_SQL = BASE_CTES + r""",
+c AS (SELECT corpus, decade, word, sum(match_count) AS c FROM unigrams GROUP BY ALL HAVING sum(match_count) > 0),
+n AS (SELECT corpus, decade, sum(c) AS n FROM c GROUP BY ALL),
+c_all AS (SELECT corpus, word, sum(c) AS c_all FROM c GROUP BY ALL),
+n_all AS (SELECT corpus, sum(n) AS n_all FROM n GROUP BY ALL),
+tokens AS (
+    SELECT doc_id, CASE lang WHEN 'en' THEN 'eng' WHEN 'he' THEN 'heb' END AS corpus,
+           unnest(regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+')) AS word
+    FROM documents
+),
+known AS (SELECT doc_id, corpus, word, c_all, count(*) AS uses FROM tokens JOIN c_all USING (corpus, word) GROUP BY ALL),
+by_decade AS (
+    SELECT k.doc_id, n.decade, sum(uses) AS known_tokens,
+           sum(uses * ln((1 + (coalesce(c.c, 0) / n.n) / (k.c_all / n_all.n_all)) / 2)) / sum(uses) AS score
+    FROM known k JOIN n USING (corpus) JOIN n_all USING (corpus)
+    LEFT JOIN c ON c.corpus = k.corpus AND c.decade = n.decade AND c.word = k.word
+    GROUP BY k.doc_id, n.decade
+),
+best AS (
+    SELECT * FROM by_decade QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, decade) = 1
+)
+SELECT d.doc_id, b.decade, b.score, coalesce(b.known_tokens, 0) AS known_tokens FROM documents d LEFT JOIN best b USING (doc_id)
+"""
