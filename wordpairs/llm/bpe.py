@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts are cut at the first forced boundary after every so many bytes.
-FRAGMENT_BYTES = 8192
+FRAGMENT_BYTES = 256
 
 # How byte-level tokenizers of this family split text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,7 +91,7 @@ class FragmentEncoder:
 
     def fragments(self, data: bytes, size: int = FRAGMENT_BYTES) -> list[bytes]:
         """``data`` (UTF-8) cut at the first forced boundary after every ``size`` bytes."""
-        if len(data) <= size or len(data) < 3:
+        if len(data) < 3:
             return [data]
         codes = np.frombuffer(data, np.uint8)
         pairs = codes[:-1].astype(np.uint16) * np.uint16(256) + codes[1:]
