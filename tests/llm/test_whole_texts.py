@@ -33,6 +33,16 @@ def test_fragments_encode_like_the_whole_text(library_tokenizer):
         assert encoder.decode(np.array(ids, "<u4").tobytes()) == text
 
 
+@needs_tokenizer
+def test_texts_of_every_length_are_cut_without_changing_ids(library_tokenizer):
+    encoder = bpe.encoder(bpe.read_tokenizer(TOKENIZER))
+    text = made_text(7, 2000) + " it's 12,5 \u00e9t\u00e9\u3000\n\n" + made_text(8, 2000)
+    for length in [*range(0, 600, 7), 8191, 8192, 8193, len(text)]:
+        part = text[-length:] if length else ""
+        assert np.frombuffer(encoder.encode(part), "<u4").tolist() == library_tokenizer.encode(part, add_special_tokens=False).ids
+    assert len(encoder.fragments(text[:2000].encode())) > 1
+
+
 @needs_tokenizer
 def test_encoding_columns_handle_null_texts(spark):
     spec = bpe.read_tokenizer(TOKENIZER)
@@ -141,6 +151,15 @@ def test_license_join_misses_no_block(spark):
             assert sorted(m.first_word for m in matches if m.phrase and m.label == template.label) == places
 
 
+def test_positional_filter_rejects_blocks_but_no_match():
+    # "rare" is the rarest word of the template, "b" and "c" are more frequent.
+    index = licenses.TemplateIndex([licenses.Template("x", "c rare b d", 0.75)], {b"rare": 1, b"b": 2, b"c": 3, b"d": 4})
+    assert list(index.candidates([b"rare", b"b", b"z", b"y"])) == []
+    assert list(index.candidates([b"b", b"d", b"rare"])) == [(0, 0)]
+    assert list(index.candidates([b"d", b"c", b"b"])) == [(0, 0)]
+    assert [m[0] for m in index.matches([b"d", b"c", b"b"])] == ["x"]
+
+
 # Invented personal data.
 PRIVATE = (
     "mail a.b+c@mail.example.org., or x@y or 10.0.0.1 and 300.1.1.1; card 4111 1111 1111 1111 not 4111111111111112, "

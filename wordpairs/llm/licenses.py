@@ -4,9 +4,10 @@ Texts are cut into overlapping blocks of words, and a block matches a template w
 holds at least a given share of the template's distinct words (its containment). Words
 are ranked by their frequency in the whole corpus, rarest first. A block that meets the
 threshold must hold one of the first words of the template in that order (prefix filter),
-must have enough distinct words (length filter), and enough of the template must still
-lie behind the first shared word (positional filter). Only blocks that pass are compared,
-so common words such as "the" never make a candidate, and no match is missed.
+must have enough distinct words (length filter), and both template and block must hold
+enough words from the first shared one on, in that order (positional filter). Only blocks
+that pass are compared, so common words such as "the" never make a candidate, and no match is
+missed.
 
 Templates are a small parameter; they travel to the tasks, and texts are not shuffled.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -78,26 +80,39 @@ class TemplateIndex:
         self.templates = list(templates)
         self.words = [text_words(t.text) for t in templates]
         self.needed = []
+        known = sorted({w for words in self.words for w in words}, key=lambda w: (frequency.get(w, 0), w))
+        self.ranks = {word: rank for rank, word in enumerate(known)}
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (template, words) in enumerate(zip(self.templates, self.words)):
-            order = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
+            order = sorted(set(words), key=self.ranks.__getitem__)
             need = math.ceil(template.containment * len(order) - 1e-9)
             self.needed.append(need)
             for place, word in enumerate(order[: len(order) - need + 1]):
                 self.prefixes[word].append((number, len(order) - place))
 
-    def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float, bool]]:
-        """(label, first word, last word, containment, is a phrase) of every match."""
-        prefixes = self.prefixes
-        candidates = set()
-        for place in [i for i, w in enumerate(words) if w in prefixes]:
+    def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(template, block) wherever the prefix and positional filters allow a match."""
+        # The first word that a block shares with a template, and the template's words from it on.
+        shared: dict[tuple[int, int], tuple[int, int]] = {}
+        for place in [i for i, w in enumerate(words) if w in self.prefixes]:
+            rank = self.ranks[words[place]]
             last = place // BLOCK_STEP
             first = max(0, -(-(place - BLOCK_WORDS + 1) // BLOCK_STEP))
-            for number, reachable in prefixes[words[place]]:
-                if reachable >= self.needed[number]:
-                    candidates.update((number, block) for block in range(first, last + 1))
+            for number, left in self.prefixes[words[place]]:
+                for block in range(first, last + 1):
+                    shared[number, block] = min(shared.get((number, block), (rank, left)), (rank, left))
+        held: dict[int, list[int]] = {}
+        for (number, block), (rank, left) in shared.items():
+            if block not in held:
+                start = block * BLOCK_STEP
+                held[block] = sorted({self.ranks[w] for w in words[start : start + BLOCK_WORDS] if w in self.ranks})
+            if min(left, len(held[block]) - bisect_left(held[block], rank)) >= self.needed[number]:
+                yield number, block
+
+    def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float, bool]]:
+        """(label, first word, last word, containment, is a phrase) of every match."""
         found = set()
-        for number, block in candidates:
+        for number, block in self.candidates(words):
             start = block * BLOCK_STEP
             held = words[start : start + BLOCK_WORDS]
             wanted = set(self.words[number])
