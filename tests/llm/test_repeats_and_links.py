@@ -192,3 +192,20 @@ def test_linked_vectors_match_all_comparisons(spark):
     assert sum(got[n][0] for n in want) >= 0.995 * sum(want[n][0] for n in want)
     assert {n: g[1:] for n, g in got.items()} == {n: w[1:] for n, w in want.items()}
     assert vectors.link_vectors(frame.limit(0)).count() == 0
+
+
+def test_copies_of_a_vector_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "COPIES_PER_SLICE", 1000)
+    rng = np.random.default_rng(5)
+    common = rng.standard_normal(16)
+    near = (common + 0.01 * rng.standard_normal(16)).tolist()
+    rows = [(n, "a", common.tolist()) for n in range(10, 20_010)] + [(5, "a", near), (6, "b", near), (7, "a", (-common).tolist())]
+    # Two rows of one id, whose vectors would link.
+    rows += [(8, "c", near), (8, "c", near), (8, "c", common.tolist()), (9, "c", near), (None, "c", near)]
+    schema = "vec_id long, label string, embedding array<double>, copies string, own string"
+    frame = spark.createDataFrame([(*r, "x", "y") for r in rows], schema)
+    got = vectors.link_vectors(frame).groupBy("n_links", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in got} == {
+        (20_000, 5, True, 1), (20_000, 5, False, 20_000), (0, 6, True, 1), (0, 7, True, 1),
+        (2, 8, True, 3), (3, 8, False, 1), (0, None, True, 1),
+    }
