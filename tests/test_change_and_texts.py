@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,14 @@ def test_texts_are_dated_by_their_words(spark):
         (1, 1900, 4), (2, 1990, 2), (3, 1900, 1), (4, None, 0), (5, None, 0), (6, None, 0), (7, None, 0)
     }
     assert {r.doc_id: r.score for r in got}[3] == pytest.approx(0.0)
+
+
+def test_phrases_are_counted_where_their_places_meet(spark):
+    docs = spark.createDataFrame([("en", "a b c d the a b\n\tc d"), ("en", " a b "), (None, "a b"), ("en", None), ("en", " \n")], "lang string, text string")
+    found = running_text.repeated_phrases(docs, spark.createDataFrame([("the",)], "word string"), 3)
+    assert sorted(map(tuple, found.collect())) == [
+        ("=en", "a b", 2, 3), ("=en", "a b c", 3, 2), ("=en", "b c", 2, 2), ("=en", "b c d", 3, 2), ("=en", "c d", 2, 2),
+    ]
+    # One row a place is sent, to the task that counts all phrases starting with its first two words.
+    sent = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert {re.sub(r"#\d+", "", keys) for keys in sent if keys.startswith("key")} == {"key, w1, w2"}
