@@ -216,3 +216,18 @@ def test_personal_data_reads_long_words_whole():
     assert pii.word_shape("-" * 250 + "1") != pii.word_shape("-" * 250)
     assert pii._digits("." * 100 + "12345") == pii._digits("12345")
     assert pii._digits("1" * 500) == pii._digits("1" * 30)
+
+
+def test_quality_is_learned_from_every_pair_of_labelled_texts(spark):
+    rng = np.random.default_rng(3)
+    good = np.arange(300) % 3 > 0
+    x = rng.normal(size=(300, len(quality.FEATURES))) + 0.7 * good[:, None]
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, x array<double>")
+    model = quality.fit_pairs(rows)
+    # At the best weights the slope of the loss over all 20,000 pairs is that of the ridge.
+    spread = x.std(axis=0) + 1e-3
+    better = ((x[good][:, None] - x[~good]) / spread).reshape(-1, x.shape[1])
+    weights = model.weights * spread
+    slope = better.T @ (1 / (1 + np.exp(better @ weights))) / len(better) - 1e-3 * weights
+    assert np.abs(slope).max() < 1e-3
+    assert (x @ model.weights < model.cut).sum() == 100
