@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -101,6 +102,29 @@ def test_similarities_of_many_texts_match_those_of_two():
     assert np.allclose(weights.similarities(texts), alone, atol=1e-5)
 
 
+def test_hashing_words_keeps_none_of_them():
+    words = [b"w%d" % i for i in range(200_000)]
+    substrings.window_hashes(words)
+    words = [b"x%d" % i for i in range(200_000)]
+    tracemalloc.start()
+    hashes = substrings.window_hashes(words)
+    held = tracemalloc.get_traced_memory()[0] - hashes.nbytes
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
+def test_samples_of_mixed_weights_follow_the_scheme():
+    hashes = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    weights = np.where(np.arange(400) % 3 == 0, np.arange(400) % 7 + 0.5, 1.0)
+    r, log_c, beta = neardup._random_tables()[:3]
+    for draw, sample in enumerate(neardup.weighted_samples(hashes, weights).tolist()):
+        at = (hashes * np.uint64(int(neardup._MIX) * (2 * draw + 3) % 2**64) >> np.uint64(64 - neardup.TABLE_BITS)).astype(int)
+        own_r, shift = r[draw][at], beta[draw][at]
+        level = np.floor(np.log(weights).astype(np.float32) / own_r + shift)
+        first = (log_c[draw][at] - own_r * (level - shift + 1)).argmin()
+        assert sample == (int(hashes[first]) ^ int(level[first]) % 2**64) * int(neardup._MIX) % 2**64
+
+
 def test_weighted_samples_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(5)
     hashes = rng.integers(1, 1 << 63, 300).astype(np.uint64)

@@ -38,17 +38,6 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 @functools.lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse, exponents 0 to size - 1."""
@@ -66,7 +55,7 @@ def run_hasher(words: list[bytes]) -> Callable[..., np.ndarray]:
     equal runs have equal hashes wherever they start.
     """
     up, down = _powers(1 << max(12, len(words).bit_length()))
-    values = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) * up[: len(words)]
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) * up[: len(words)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
 
     def hash_of(starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
