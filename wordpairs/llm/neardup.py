@@ -188,35 +188,45 @@ class Weights:
 
 
 @functools.lru_cache(maxsize=1)
-def _random_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """r, log c and beta of the sampling scheme, for every draw and hash value."""
+def _random_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """r, log c and beta of the sampling scheme, and the cost of weight 1, for every draw and hash value."""
     rng = np.random.default_rng(11)
     shape = (BANDS * DRAWS, 1 << TABLE_BITS)
     r, c = rng.gamma(2, 1, shape), rng.gamma(2, 1, shape)
-    return r.astype(np.float32), np.log(c).astype(np.float32), rng.random(shape, np.float32)
+    r, log_c, beta = r.astype(np.float32), np.log(c).astype(np.float32), rng.random(shape, np.float32)
+    return r, log_c, beta, log_c - r * (1 - beta)
 
 
 def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One 64-bit sample per draw from a non-empty weighted set."""
-    r, log_c, beta = _random_tables()
+    """One 64-bit sample per draw from a non-empty weighted set.
+
+    Most shingles are rare and occur once, so they weigh 1. Their level is 0 and their cost
+    stands in a table; the other shingles are worked out one by one.
+    """
+    r, log_c, beta, unit_cost = _random_tables()
     best = np.full(len(r), np.inf, np.float32)
     chosen = np.zeros(len(r), np.uint64)
-    logs = np.log(weights).astype(np.float32)
     spread = _MIX * (2 * np.arange(1, len(r) + 1, dtype=np.uint64) + np.uint64(1))
     draws = np.arange(len(r))
     for start in range(0, len(hashes), SAMPLE_ROWS):
         part = hashes[start : start + SAMPLE_ROWS]
-        at = (part[None, :] * spread[:, None] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        at = (part[None, :] * spread[:, None] >> np.uint64(64 - TABLE_BITS)).view(np.int64)
         at += draws[:, None] << TABLE_BITS
-        own_r = r.ravel()[at]
-        shift = beta.ravel()[at]
-        level = np.floor(logs[start : start + SAMPLE_ROWS] / own_r + shift)
-        cost = log_c.ravel()[at] - own_r * (level - shift + 1)
+        cost = unit_cost.take(at)
+        level = np.zeros(len(r), np.int64)
+        others = np.flatnonzero(weights[start : start + SAMPLE_ROWS] != 1)
+        if len(others):
+            places = at[:, others]
+            own_r, shift = r.take(places), beta.take(places)
+            levels = np.floor(np.log(weights[start + others]).astype(np.float32) / own_r + shift)
+            cost[:, others] = log_c.take(places) - own_r * (levels - shift + 1)
         first = cost.argmin(axis=1)
+        if len(others):
+            near = np.minimum(np.searchsorted(others, first), len(others) - 1)
+            level = np.where(others[near] == first, levels[draws, near], 0).astype(np.int64)
         better = cost[draws, first] < best
         best = np.where(better, cost[draws, first], best)
-        sample = (part[first] ^ level[draws, first].astype(np.int64).view(np.uint64)) * _MIX
-        chosen = np.where(better, sample, chosen)
+        chosen = np.where(better, (part[first] ^ level.view(np.uint64)) * _MIX, chosen)
     return chosen
 
 
