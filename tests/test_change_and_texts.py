@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wordpairs.operators import company, dating, history, running_text, spellings, words
+from wordpairs.operators import company, dating, history, joins, running_text, spellings, words
 from wordpairs.plans.collocations import scored_from_counts
 from wordpairs.plans.errata import late_file_errata
 from wordpairs.schemas import GRAM_LINES_SCHEMA
@@ -110,6 +110,16 @@ def test_neighbours_in_texts_are_counted_across_lines(spark):
     }
 
 
+def test_joins_of_frequent_words_in_texts_are_split_by_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    docs = spark.createDataFrame(TEXTS, "doc_id long, lang string, text string")
+    counts = running_text.text_counts(docs, spark.createDataFrame([("the",)], "word string"))
+    assert {tuple(r) for r in counts.hot.collect()} == {("", 0, "a", 3), ("", 0, "b", 2)}
+    scored = scored_from_counts(counts)
+    got = {(r.corpus, r.w1, r.w2, r.c12, r.c1, r.c2, r.n) for r in scored.collect()}
+    assert got == {("", "a", "a", 4, 8, 8, 14), ("", "a", "b", 4, 8, 4, 14), ("=", "a", "b", 1, 1, 1, 2)}
+
+
 def test_every_place_of_a_pair_is_shown(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, lang string, text string")
     report = spark.createDataFrame([(None, 1, "a", "a"), ("en", 1, "a", "b"), (None, 2, "a", "b")], "lang string, rank int, w1 string, w2 string")
