@@ -81,6 +81,48 @@ def test_collocations_match_plain_version(spark, made):
         assert got == plain_collocations(made_rows(), 6, top)
 
 
+def test_tasks_do_not_repeat_each_phrase(spark, made, monkeypatch):
+    plain = type(made).mapInArrow
+
+    def rows_with_phrases(tasks: int) -> int:
+        rows = spark.sparkContext.accumulator(0)
+
+        def map_in_arrow(self, work, schema):
+            def counting(batches):
+                for batch in work(batches):
+                    if "phrase" in batch.schema.names:
+                        rows.add(sum(size > 1 for size in batch["size"].to_pylist()))
+                    yield batch
+
+            return plain(self, counting, schema)
+
+        monkeypatch.setattr(type(made), "mapInArrow", map_in_arrow)
+        docs = made.repartition(tasks)
+        phrases.frequent_phrases(docs, F.col("text"), F.col("lang"), 6, sample_share=1.0, table_bits=1 << 16).count()
+        return rows.value
+
+    assert rows_with_phrases(8) == rows_with_phrases(1) > 0
+
+
+def test_numbered_words_return_as_phrases():
+    words = [f"w{i}" for i in range(70_000)]
+    vocabulary = phrases.Vocabulary(["en"] * len(words) + ["fr"], [*words, "w1"])
+    stretch = phrases.Stretch(b"w1 w69999 w3 w4 w5 unknown", "en", vocabulary)
+    assert (stretch.known > 0).tolist() == [True] * 5 + [False]
+    for size, hashes, _ in stretch.runs(5):
+        packed = vocabulary.pack(stretch.known, np.array([0]), size, 2)
+        lang, sizes, phrase, again = vocabulary.phrases(packed)
+        assert (lang.to_pylist(), sizes.tolist(), again.tolist()) == (["en"], [size], [hashes[0]])
+        assert phrase.to_pylist() == [" ".join(["w1", "w69999", "w3", "w4", "w5"][:size])]
+
+
+def test_words_of_one_hash_stay_apart():
+    vocabulary = phrases.Vocabulary(["en", "fr"], ["a", "b"])
+    both = np.repeat(vocabulary.hashes, 2)
+    found = {lang: vocabulary.find(lang, [b"a", b"b"] * 2, both) for lang in ("en", "fr", "de")}
+    assert {lang: np.count_nonzero(numbers) for lang, numbers in found.items()} == {"en": 1, "fr": 1, "de": 0}
+
+
 def test_phrases_of_one_hash_stay_apart():
     stretch = phrases.Stretch(b"a b c\na b a b", "en")
     alike = np.zeros(len(stretch.words), np.uint64)

@@ -1,21 +1,23 @@
 """Frequent phrases and the strongest collocations among them, by Toivonen's mining.
 
 A phrase is a run of words inside one piece of a text. Every part of a frequent phrase is
-frequent too, so longer phrases need counting only where their parts are frequent. A sample
-of the texts is mined first and proposes phrases. One pass over all texts then counts these
-and their negative border: every phrase that occurs and whose two longest parts were
-proposed. If a phrase of the border turns out frequent, the sample has missed it, and a
-further pass counts all that may extend it, at every length at once, so nothing is left open.
-Whatever the sample holds, the result is the same; it only decides whether that pass runs.
-
-Most of the border is rare, so these passes count hashes, which are small. A last pass counts
-the phrases behind the frequent hashes word by word, so two phrases of one hash stay apart.
-Phrases reach the tasks as a table of bits of fixed size, one for each hash. Two phrases that
-share a bit make the tasks count more, never less.
+frequent too, so the frequent words are counted first and numbered, and longer phrases need
+counting only where their parts are frequent. A sample of the texts is mined first and proposes
+phrases. One pass over all texts then counts these and their negative border: every phrase that
+occurs and whose two longest parts were proposed. If a phrase of the border turns out frequent,
+the sample has missed it, and a further pass counts all that may extend it, at every length at
+once, so nothing is left open. Whatever the sample holds, the result is the same; it only
+decides whether that pass runs.
+
+Phrases are counted as the numbers of their words, packed into a few integers. That is as small
+as a hash but exact, and the words of a frequent phrase are looked up once, after counting.
+Proposed phrases reach the tasks as a table of bits of fixed size, one for each hash. Two phrases
+that share a bit make the tasks count more, never less.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Callable, Iterator
@@ -24,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +78,81 @@ def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+    """The hashes of runs of words with one more word at the end."""
+    return (hashes ^ hashes >> np.uint64(29)) * _MIX + word_hashes
+
+
+class Vocabulary:
+    """The frequent words of all languages, numbered from 1 in the order of their hashes."""
+
+    def __init__(self, langs: list[str], words: list[str]):
+        for self.salt in itertools.count():
+            seeds = {lang: self.seed(lang) for lang in set(langs)}
+            hashes = np.array([xxhash.xxh3_64_intdigest(w.encode(), seeds[l]) for l, w in zip(langs, words)], np.uint64)
+            order = np.argsort(hashes)
+            self.hashes = hashes[order]
+            if (self.hashes[1:] != self.hashes[:-1]).all():
+                break
+        self.langs = pa.array(langs, pa.string()).take(pa.array(order))
+        self.words = pa.array(words, pa.string()).take(pa.array(order))
+
+    def seed(self, lang: str) -> int:
+        return xxhash.xxh3_64_intdigest(lang.encode(), self.salt)
+
+    def find(self, lang: str, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
+        """The numbers of ``words``; 0 for those that are not in the vocabulary."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        places = pa.array(at)
+        same = pc.and_(
+            pc.equal(self.words.take(places), pa.array(words, pa.binary()).cast(pa.string())),
+            pc.equal(self.langs.take(places), lang),
+        )
+        return np.where(same.to_numpy(zero_copy_only=False), at + 1, 0)
+
+    def packing(self) -> tuple[int, int]:
+        """Bits of a word's number, and how many numbers fit into one integer."""
+        bits = len(self.hashes).bit_length()
+        return bits, 63 // bits
+
+    def pack(self, numbers: np.ndarray, at: np.ndarray, size: int, columns: int) -> list[np.ndarray]:
+        """The ``size`` numbers from each place of ``at`` on, packed into ``columns`` integers."""
+        bits, each = self.packing()
+        packed = [np.zeros(len(at), np.int64) for _ in range(columns)]
+        for k in range(size):
+            packed[k // each] |= numbers[at + k] << k % each * bits
+        return packed
+
+    def phrases(self, packed: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
+        """Language, size, text and hash of each packed phrase."""
+        bits, each = self.packing()
+        columns, size, hashes = [], np.zeros(len(packed[0]), np.int32), None
+        for k in range(len(packed) * each):
+            numbers = packed[k // each] >> k % each * bits & (1 << bits) - 1
+            there = numbers > 0
+            columns.append(pa.array(numbers - 1, mask=~there))
+            size += there
+            word_hashes = self.hashes[numbers - 1]
+            hashes = word_hashes if hashes is None else np.where(there, _extended(hashes, word_hashes), hashes)
+        text = pc.binary_join_element_wise(*(self.words.take(c) for c in columns), " ", null_handling="skip")
+        return self.langs.take(columns[0]), size, text, hashes
+
+
 class Stretch:
-    """The words of some folded text, with the hash of every run of words."""
+    """The words of some folded text, with the hash of every run of words.
 
-    def __init__(self, data: bytes, lang: str):
+    With a vocabulary, ``known`` holds the number of each word in it.
+    """
+
+    def __init__(self, data: bytes, lang: str, vocabulary: Vocabulary | None = None):
         self.words = data.split()
         seen = _Numbers()
         self.numbers = np.fromiter(map(seen.__getitem__, self.words), np.int64, len(self.words))
-        seed = xxhash.xxh3_64_intdigest(lang.encode())
+        seed = vocabulary.seed(lang) if vocabulary else 0
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in seen), np.uint64, len(seen))
         self.word_hashes = hashes[self.numbers]
+        if vocabulary:
+            self.known = vocabulary.find(lang, list(seen), hashes)[self.numbers]
         raw = np.frombuffer(data, np.uint8)
         ends = raw == _PIECE_END[0]
         gaps = ends | (raw == 32)
@@ -100,11 +168,11 @@ class Stretch:
         hashes = self.word_hashes
         for size in range(1, min(max_words, len(self.words)) + 1):
             if size > 1:
-                hashes = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * _MIX + self.word_hashes[size - 1 :]
+                hashes = _extended(hashes[:-1], self.word_hashes[size - 1 :])
             yield size, hashes, self.piece[: len(hashes)] == self.piece[size - 1 :]
 
-    def distinct(self, at: np.ndarray, size: int, hashes: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The phrases of ``size`` words that start at ``at``, and how often each does.
+    def places(self, at: np.ndarray, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place of each phrase of ``size`` words that starts at ``at``, and how often it does.
 
         Phrases are sorted by hash; where the words differ under one hash, a new row starts,
         so a phrase may come in several rows but no row mixes phrases.
@@ -116,34 +184,46 @@ class Stretch:
             words = self.numbers[order + k]
             starts[1:] |= words[1:] != words[:-1]
         first = np.flatnonzero(starts)
-        phrases = [b" ".join(self.words[i : i + size]).decode() for i in order[first].tolist()]
-        return phrases, np.diff(np.append(first, len(order)))
+        return order[first], np.diff(np.append(first, len(order)))
 
+    def distinct(self, at: np.ndarray, size: int, hashes: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The phrases of ``places`` as texts, and how often each starts there."""
+        places, counts = self.places(at, size, hashes)
+        return [b" ".join(self.words[i : i + size]).decode() for i in places.tolist()], counts
 
-def count_hashes(
+
+def _narrowed(runs: np.ndarray, hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``runs`` where they are in ``table`` as well."""
+    found = runs.copy()
+    found[runs] = _in_table(hashes[runs], table)
+    return found
+
+
+def runs_to_count(
     stretch: Stretch, table: np.ndarray, before: np.ndarray | None, max_words: int, ahead: bool
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(size, hashes, counts) of the proposed phrases and their border.
+    """(size, hashes, places) of the proposed phrases of several words and their border.
 
-    A phrase of several words counts when its parts without the last and without the first
-    word are in ``table``, but not when both were in the table ``before`` already. Single
-    words count when there is no ``before``. With ``ahead``, a part that is counted only now
-    is taken for frequent as well.
+    A phrase counts when its parts without the last and without the first word are in
+    ``table``, but not when both were in the table ``before`` already. Words of the vocabulary
+    are in every table. With ``ahead``, a part that is counted only now is taken for frequent
+    as well.
     """
     possible = counted = None
     for size, hashes, inside in stretch.runs(max_words):
         if size == 1:
-            wanted = inside & (before is None)
-        else:
-            wanted = inside & possible[:-1] & possible[1:]
-            if before is not None:
-                wanted &= ~(counted[:-1] & counted[1:])
-        yield size, *np.unique(hashes[wanted], return_counts=True)
-        possible = _in_table(hashes, table)
+            possible = stretch.known > 0
+            counted = possible & (before is not None)
+            continue
+        possible = inside & possible[:-1] & possible[1:]
+        counted = inside & counted[:-1] & counted[1:]
+        wanted = possible & ~counted
+        yield size, hashes, np.flatnonzero(wanted)
+        possible = _narrowed(possible, hashes, table)
         if ahead:
             possible |= wanted
         if before is not None:
-            counted = _in_table(hashes, before)
+            counted = _narrowed(counted, hashes, before)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
@@ -170,31 +250,49 @@ def _merged(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterato
 
 
 def _over_stretches(
-    texts: DataFrame, tables: list[np.ndarray | None], work: Callable, schema: str, min_count: int
+    texts: DataFrame, vocabulary: Broadcast | None, work: Callable, schema: str, min_count: int
 ) -> DataFrame:
-    """What ``work(stretches, *tables)`` counts in all texts, where ``min_count`` is reached.
+    """What ``work`` counts in the stretches of all texts, where ``min_count`` is reached.
 
-    ``stretches`` are pairs of a language and a Stretch. Rows that are equal in all columns
-    but ``n`` add up. The tables hold few bits while a corpus is small, so they travel
-    compressed.
+    ``work`` takes pairs of a language and a Stretch. Rows that are equal in all columns but
+    ``n`` add up.
     """
-    sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in tables])
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Stretch]]:
+        words = vocabulary.value if vocabulary else None
         for part in portions(batches):
             for lang in pc.unique(part["lang"]).to_pylist():
                 mine = part["text"].filter(pc.equal(part["lang"], lang)).to_pylist()
                 for data in _stretches("\n".join(mine).encode().translate(_FOLD)):
-                    yield lang, Stretch(data, lang)
+                    yield lang, Stretch(data, lang, words)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(stretches(batches), *(np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value))
-
-    counted = texts.mapInArrow(run, schema)
+    counted = texts.mapInArrow(lambda batches: work(stretches(batches)), schema)
     sums = counted.groupBy(*[c for c in counted.columns if c != "n"]).agg(F.sum("n").alias("n"))
-    frequent = stored(sums.where(F.col("n") >= min_count), "phrase-counts")
-    sent.destroy()
-    return frequent
+    return sums.where(F.col("n") >= min_count)
+
+
+def _frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
+    """(lang, size, phrase, n) of the frequent words; size 0 holds the number of all words."""
+
+    def counted(stretches) -> Iterator[pa.RecordBatch]:
+        for lang, stretch in stretches:
+            words, counts = stretch.distinct(np.arange(len(stretch.words)), 1, stretch.word_hashes)
+            rows = len(words) + 1
+            yield pa.record_batch(
+                [
+                    pa.repeat(pa.scalar(lang), rows),
+                    pa.array(np.arange(rows) > 0).cast(pa.int32()),
+                    pa.array(["", *words], pa.string()),
+                    pa.array(np.append(len(stretch.words), counts), pa.int64()),
+                ],
+                names=["lang", "size", "phrase", "n"],
+            )
+
+    def work(stretches):
+        return _merged(counted(stretches))
+
+    frequent = _over_stretches(texts, None, work, "lang string, size int, phrase string, n long", min_count)
+    return stored(frequent, "word-counts")
 
 
 def _marked(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
@@ -211,25 +309,50 @@ def _marked(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
     return marked
 
 
-def _frequent_hashes(
-    texts: DataFrame, min_count: int, max_words: int, table: np.ndarray, before: np.ndarray | None, ahead: bool = False
+def _frequent_runs(
+    texts: DataFrame,
+    vocabulary: Broadcast,
+    min_count: int,
+    max_words: int,
+    table: np.ndarray,
+    before: np.ndarray | None,
+    ahead: bool = False,
 ) -> DataFrame:
-    """(size, hash, n) of the phrases that ``count_hashes`` names, where frequent."""
+    """(lang, size, phrase, n, hash) of the phrases that ``runs_to_count`` names, where frequent.
 
-    def work(stretches, now, earlier):
-        for _, stretch in stretches:
-            for size, hashes, counts in count_hashes(stretch, now, earlier, max_words, ahead):
-                sizes = pa.repeat(pa.scalar(size, pa.int32()), len(hashes))
-                yield pa.record_batch([sizes, pa.array(hashes.view(np.int64)), pa.array(counts)], names=["size", "hash", "n"])
+    The tables hold few bits while a corpus is small, so they travel compressed.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast([b"" if t is None else zlib.compress(t, 1) for t in (table, before)])
+    packed = [f"words_{k}" for k in range(math.ceil(max_words / vocabulary.value.packing()[1]))]
 
-    return _over_stretches(texts, [table, before], work, "size int, hash long, n long", min_count)
+    def work(stretches):
+        now, earlier = (np.frombuffer(zlib.decompress(t), np.uint8) if t else None for t in sent.value)
+        for _, stretch in stretches:
+            for size, hashes, at in runs_to_count(stretch, now, earlier, max_words, ahead):
+                places, counts = stretch.places(at, size, hashes)
+                columns = vocabulary.value.pack(stretch.known, places, size, len(packed))
+                yield pa.record_batch([*map(pa.array, columns), pa.array(counts)], names=[*packed, "n"])
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, size, phrase, hashes = vocabulary.value.phrases([batch[name].to_numpy() for name in packed])
+            yield pa.record_batch(
+                [lang, pa.array(size), phrase, batch["n"], pa.array(hashes.view(np.int64))],
+                names=["lang", "size", "phrase", "n", "hash"],
+            )
+
+    schema = ", ".join(f"{name} long" for name in [*packed, "n"])
+    counted = _over_stretches(texts, vocabulary, work, schema, min_count)
+    frequent = stored(counted.mapInArrow(named, "lang string, size int, phrase string, n long, hash long"), "phrase-counts")
+    sent.destroy()
+    return frequent
 
 
-def _proposed(sample: DataFrame, min_count: int, max_words: int, empty: np.ndarray) -> np.ndarray:
+def _proposed(sample: DataFrame, vocabulary: Broadcast, min_count: int, max_words: int, empty: np.ndarray) -> np.ndarray:
     """The table of the phrases that are frequent in a sample, found length by length."""
     table, before = empty, None
-    for _ in range(max_words):
-        marked = _marked(_frequent_hashes(sample, min_count, max_words, table, before), table)
+    for _ in range(max_words - 1):
+        marked = _marked(_frequent_runs(sample, vocabulary, min_count, max_words, table, before), table)
         if np.array_equal(marked, table):
             break
         before, table = table, marked
@@ -260,31 +383,21 @@ def frequent_phrases(
     expected = sample_share * min_count
     enough = max(1, math.floor(expected - 3 * math.sqrt(expected)))
     empty = np.zeros(table_bits // 8, np.uint8)
+    words = _frequent_words(texts, min_count)
+    known = words.where("size = 1").select("lang", "phrase").toArrow()
+    if not known.num_rows:
+        return words
+    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(known["lang"].to_pylist(), known["phrase"].to_pylist()))
     # Phrases of the greatest length are never extended, so the sample need not propose any.
-    proposed = _proposed(texts.sample(False, sample_share, seed=1), enough, max_words - 1, empty)
-    passes = [_frequent_hashes(texts, min_count, max_words, proposed, None)]
+    proposed = _proposed(texts.sample(False, sample_share, seed=1), vocabulary, enough, max_words - 1, empty)
+    passes = [_frequent_runs(texts, vocabulary, min_count, max_words, proposed, None)]
     extended = _marked(passes[0].where(F.col("size") < max_words), proposed)
     if not np.array_equal(extended, proposed):
-        passes.append(_frequent_hashes(texts, min_count, max_words, extended, proposed, ahead=True))
-    frequent = empty
-    for hashes in passes:
-        frequent = _marked(hashes, frequent)
-
-    def runs(stretches, table):
-        for lang, stretch in stretches:
-            sizes = [(0, [""], np.array([len(stretch.words)]))]
-            for size, hashes, inside in stretch.runs(max_words):
-                sizes.append((size, *stretch.distinct(np.flatnonzero(inside & _in_table(hashes, table)), size, hashes)))
-            for size, phrases, counts in sizes:
-                same = [pa.repeat(pa.scalar(lang), len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases))]
-                yield pa.record_batch(
-                    [*same, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "n"]
-                )
-
-    def work(stretches, table):
-        return _merged(runs(stretches, table))
-
-    return _over_stretches(texts, [frequent], work, "lang string, size int, phrase string, n long", min_count)
+        passes.append(_frequent_runs(texts, vocabulary, min_count, max_words, extended, proposed, ahead=True))
+    vocabulary.destroy()
+    for found in passes:
+        words = words.unionByName(found.drop("hash"))
+    return words
 
 
 def _wide(count: Column) -> Column:
